@@ -71,3 +71,9 @@ def run_age_equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_adaptive_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.fare_adaptive_score(passenger_manifest(spark, data_dir))
+
+
+def run_survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from layerline.plans.classifier import survival_classifier
+
+    return survival_classifier(passenger_manifest(spark, data_dir))

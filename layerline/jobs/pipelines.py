@@ -86,3 +86,32 @@ def run_table_row_counts(spark: SparkSession, data_dir: str, run_ts: _dt.datetim
     run_sales_publish(spark, data_dir, run_ts)
     run_passenger_publish(spark, data_dir, run_ts)
     return table_row_counts(spark, sp.PUBLISHED_SALES_TABLES + pp.PUBLISHED_PASSENGER_TABLES)
+
+
+def run_sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice lines parsed from the partner's export lines (declared schema)."""
+    from layerline.plans.csv_ingest import ingest_sales_csv
+    from layerline.schemas import SALES_CSV_LINES
+    from layerline.sources.files import parquet_scan
+
+    lines = parquet_scan(spark, table_path(data_dir, "sales_csv_lines"), schema=SALES_CSV_LINES)
+    return ingest_sales_csv(spark, lines, lake(spark))
+
+
+def run_daily_metrics_upsert(spark: SparkSession, data_dir: str, batches_per_merge: int = 92) -> DataFrame:
+    """Merge the invoice lines into a stored daily mart, one landing date per batch.
+
+    The store lives under the shared folder, keyed by the input table, so a rerun or a
+    restart continues from the last finished batch. A backlog is merged
+    ``batches_per_merge`` landing dates at a time (same final mart as one by one).
+    """
+    import hashlib
+
+    from layerline.streaming.daily_store import DailyStore
+    from layerline.streaming.upsert import upsert_daily_metrics
+
+    raw = invoice_lines(spark, data_dir)
+    source = table_path(data_dir, "invoice_lines")
+    key = hashlib.sha1(source.encode()).hexdigest()[:16]
+    store = DailyStore(lake(spark).table("daily_upsert", key))
+    return upsert_daily_metrics(spark, raw, store, batches_per_merge=batches_per_merge)
