@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger("layerline")
 
@@ -29,12 +28,14 @@ class Lake:
         return join_path(self.root, "_stages", stage)
 
 
+_MARKER_SCHEMA = "stage string, run_key string"
+
+
 def stage_done(spark: SparkSession, lake: Lake, stage: str, run_key: str) -> bool:
     """Whether ``stage`` finished for the run identified by ``run_key``."""
-    try:
-        rows = spark.read.parquet(lake.stage_marker(stage)).where(F.col("run_key") == run_key).limit(1).collect()
-    except AnalysisException:
-        return False
+    path = lake.stage_marker(stage)
+    spark.createDataFrame([], _MARKER_SCHEMA).write.mode("append").parquet(path)
+    rows = spark.read.schema(_MARKER_SCHEMA).parquet(path).where(F.col("run_key") == run_key).limit(1).collect()
     return bool(rows)
 
 

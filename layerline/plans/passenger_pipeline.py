@@ -91,7 +91,8 @@ def run_passenger_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, sour
                            run_ts: _dt.datetime, resume: bool = True) -> DataFrame:
     """Full refresh; returns the class and sex summary read from the published table."""
     key = run_key(source, run_ts)
-    if not (resume and stage_done(spark, lake, "passenger_published", key)):
+    published = all(spark.catalog.tableExists(t) for t in PUBLISHED_PASSENGER_TABLES)
+    if not (resume and published and stage_done(spark, lake, "passenger_published", key)):
         clear_stage(spark, lake, "passenger_published")
         load_passenger_bronze(spark, raw, lake, source, run_ts)
         profile_passengers(spark, lake)

@@ -114,7 +114,8 @@ def run_sales_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source:
     if redo or not stage_done(spark, lake, "sales_gold", key):
         refresh_sales_gold(spark, lake, key)
         redo = True
-    if redo or not stage_done(spark, lake, "sales_publish", key):
+    published = all(spark.catalog.tableExists(t) for t in PUBLISHED_SALES_TABLES)
+    if redo or not published or not stage_done(spark, lake, "sales_publish", key):
         return publish_sales(spark, lake, key)
     return table_row_counts(spark, PUBLISHED_SALES_TABLES)
 

@@ -24,19 +24,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and intermediate tables.
 
-    Uses the checkpoint folder the session names (``spark.checkpoint.dir`` or one set
-    with ``setCheckpointDir``). Only when none is set - a local session - a fresh
-    folder is made and registered as the checkpoint folder.
+    The folder the session names in ``spark.checkpoint.dir`` (or the one passed to
+    ``setCheckpointDir``); tables kept there outlive the session, so a restarted job
+    finds what an earlier run wrote. Only when no folder is set - a local session -
+    a fresh one is made and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="layerline-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        return current.rstrip("/").rsplit("/", 1)[0]
+    made = tempfile.mkdtemp(prefix="layerline-")
+    sc.setCheckpointDir(made)
+    return made
 
 
 def lake_root(spark: SparkSession, name: str = "lake") -> str:

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from layerline.functions.numeric import round_half_even
 from layerline.plans import sales
@@ -45,11 +44,18 @@ _SCHEMAS = {
 }
 
 
+_PARTITIONS = {"seen": ["day", "merge_id"], "state": ["day", "merge_id"], "daily": ["day"], "progress": ["merge_id"]}
+
+
+def ensure_store(spark: SparkSession, store: DailyStore) -> None:
+    """Create any missing table of the store, empty; existing data is left as it is."""
+    for name, schema in _SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*_PARTITIONS[name]).parquet(
+            store.table(name))
+
+
 def _read(spark: SparkSession, store: DailyStore, name: str) -> DataFrame:
-    try:
-        return spark.read.parquet(store.table(name))
-    except AnalysisException:
-        return spark.createDataFrame([], _SCHEMAS[name])
+    return spark.read.schema(_SCHEMAS[name]).parquet(store.table(name))
 
 
 def _write(df: DataFrame, store: DailyStore, name: str, cols: list[str]) -> None:

@@ -7,7 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.streaming.daily_store import DailyStore, apply_merge, finished_batches, mark_finished, read_daily_mart
+from layerline.streaming.daily_store import (
+    DailyStore,
+    apply_merge,
+    ensure_store,
+    finished_batches,
+    mark_finished,
+    read_daily_mart,
+)
 
 log = logging.getLogger("layerline")
 
@@ -35,6 +42,7 @@ def upsert_daily_metrics(spark: SparkSession, raw: DataFrame, store: DailyStore,
     ``batches_per_merge`` consecutive dates at a time: the mart after a merge equals
     the mart after applying its dates one by one, oldest first. Returns the mart.
     """
+    ensure_store(spark, store)
     wanted = batch_ids if batch_ids is not None else landing_batches(raw)
     done = finished_batches(spark, store)
     todo = [b for b in wanted if b not in done]
