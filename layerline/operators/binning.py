@@ -134,7 +134,8 @@ def adaptive_scores(
     for i, (col, labels, out_col) in enumerate(specs):
         label_arr = F.array(*[F.lit(int(v)) for v in labels])
         idx = bin_index(F.col(col).cast("double"), F.col(f"__edges{i}"))
-        scored[out_col] = F.when(F.col(f"__edges{i}").isNull(), F.lit(None)).otherwise(
+        missing = F.col(f"__edges{i}").isNull() | idx.isNull()
+        scored[out_col] = F.when(missing, F.lit(None)).otherwise(
             F.element_at(label_arr, F.least(idx, F.col(f"__n{i}")))
         ).cast("int")
     drop = [c for i in range(len(specs)) for c in (f"__edges{i}", f"__n{i}")]
