@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: spaces, tabs, CR/LF, no-break spaces and
-# the other characters with the White_Space property.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property (tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space), plus the ASCII separators 0x1C-0x1F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -15,8 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space; null stays null (no regex: a plain trim)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: Column | str, upper: bool = True) -> Column:
