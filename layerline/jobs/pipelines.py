@@ -115,3 +115,12 @@ def run_daily_metrics_upsert(spark: SparkSession, data_dir: str, batches_per_mer
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
     store = DailyStore(lake(spark).table("daily_upsert", key))
     return upsert_daily_metrics(spark, raw, store, batches_per_merge=batches_per_merge)
+
+
+def run_csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined partner CSV lines per file and reason."""
+    from layerline.plans.csv_ingest import quarantine_report
+    from layerline.schemas import SALES_CSV_LINES
+    from layerline.sources.files import parquet_scan
+
+    return quarantine_report(parquet_scan(spark, table_path(data_dir, "sales_csv_lines"), schema=SALES_CSV_LINES))

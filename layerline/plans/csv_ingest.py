@@ -31,3 +31,14 @@ def ingest_sales_csv(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataF
 
 def quarantined_lines(spark: SparkSession, lake: Lake) -> DataFrame:
     return parquet_scan(spark, lake.table("quarantine", "sales_csv_lines"))
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Per export file and reason: how many lines could not be read.
+
+    Columns: file_name, reason, lines. Files without a quarantined line are absent.
+    """
+    from pyspark.sql import functions as F
+
+    _, quarantined, _ = parse_export_lines(lines)
+    return quarantined.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
