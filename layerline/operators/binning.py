@@ -122,24 +122,27 @@ def adaptive_scores(
     Edges are exact interpolated quantiles rounded to 6 decimals (see
     ``adaptive_edges`` for the branch rule). A value gets label ``i`` when
     ``edge[i-1] < x <= edge[i]``; the minimum gets the first label; null gets null.
-    Every column's edges are computed from ``df`` itself and attached as one-row
-    broadcasts, so the plan grows linearly with the number of scores.
+    The quantiles of all columns come from one plan over the columns unpivoted to
+    (name, value); their edges are pivoted into one row attached by broadcast.
     """
-    out = df
-    for i, (col, labels, out_col) in enumerate(specs):
-        plan = adaptive_plan(df, col, accuracy).select(
-            F.col("edges").alias(f"__edges{i}"), F.col("n_labels").alias(f"__n{i}"))
-        out = out.crossJoin(F.broadcast(plan))
+    cols = [c for c, _, _ in specs]
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "__column", "__value")
+    q = exact_quantiles(long, "__value", _ADAPTIVE_FRACTIONS, accuracy, by="__column")
+    edges, n_labels = adaptive_edges(F.col("quantiles"))
+    per_column = q.select("__column", F.struct(edges.alias("edges"), n_labels.alias("n_labels")).alias("plan"))
+    one_row = per_column.agg(F.map_from_entries(F.collect_list(F.struct("__column", "plan"))).alias("__plans"))
+    out = df.crossJoin(F.broadcast(one_row))
     scored = {}
-    for i, (col, labels, out_col) in enumerate(specs):
+    for col, labels, out_col in specs:
+        plan = F.col("__plans")[F.lit(col)]
+        col_edges, col_n = plan.getField("edges"), plan.getField("n_labels")
         label_arr = F.array(*[F.lit(int(v)) for v in labels])
-        idx = bin_index(F.col(col).cast("double"), F.col(f"__edges{i}"))
-        missing = F.col(f"__edges{i}").isNull() | idx.isNull()
+        idx = bin_index(F.col(col).cast("double"), col_edges)
+        missing = col_edges.isNull() | idx.isNull()
         scored[out_col] = F.when(missing, F.lit(None)).otherwise(
-            F.element_at(label_arr, F.least(idx, F.col(f"__n{i}")))
+            F.element_at(label_arr, F.least(idx, col_n))
         ).cast("int")
-    drop = [c for i in range(len(specs)) for c in (f"__edges{i}", f"__n{i}")]
-    return out.withColumns(scored).drop(*drop)
+    return out.withColumns(scored).drop("__plans")
 
 
 def adaptive_score(

@@ -123,16 +123,16 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, accuracy:
         moments.append(F.struct(F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
                                 F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")))
     stats = df.agg(F.array(*moments).alias("__m")).select(F.inline("__m"))
-    quartiles = None
-    for c in names:
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75], accuracy).select(
-            F.lit(c).alias("column_name"),
-            F.col("quantiles")[0].alias("q25"),
-            F.col("quantiles")[1].alias("q50"),
-            F.col("quantiles")[2].alias("q75"),
-        )
-        quartiles = q if quartiles is None else quartiles.unionByName(q)
-    joined = stats.join(F.broadcast(quartiles), "column_name", "left")
+    # Every column's quartiles in one plan, over the columns unpivoted to (name, value).
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in names]).unpivot(
+        [], names, "column_name", "value")
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], accuracy, by="column_name").select(
+        "column_name",
+        F.col("quantiles")[0].alias("q25"),
+        F.col("quantiles")[1].alias("q50"),
+        F.col("quantiles")[2].alias("q75"),
+    )
+    joined = stats.join(F.broadcast(q), "column_name", "left")
     return joined.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

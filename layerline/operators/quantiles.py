@@ -8,10 +8,8 @@ values inside a bracket - about ``8 n / accuracy`` of them per fraction - are so
 to read off the exact order statistics. Inputs of at most ``4 accuracy`` values skip
 the sketch and sort them all.
 
-The result is a one-row DataFrame, so callers attach it to every row through a
-broadcast of fixed size. Interpolation follows the usual definition: for fraction
-``f`` over ``n`` values, position ``r = f (n - 1)``; the result is
-``v[floor r] + (r - floor r) (v[ceil r] - v[floor r])``.
+Interpolation follows the usual definition: for fraction ``f`` over ``n`` values,
+position ``r = f (n - 1)``; the result is ``v[floor r] + (r - floor r) (v[ceil r] - v[floor r])``.
 """
 
 from __future__ import annotations
@@ -25,27 +23,33 @@ DEFAULT_ACCURACY = 100_000
 
 
 def exact_quantiles(
-    df: DataFrame, value_col: str, fractions: Sequence[float], accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame,
+    value_col: str,
+    fractions: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+    by: str | None = None,
 ) -> DataFrame:
-    """One row: ``n`` (non-null values) and ``quantiles`` (array aligned with ``fractions``).
+    """Quantiles of ``value_col``: ``n`` (non-null values) and ``quantiles`` (aligned with ``fractions``).
 
-    Nulls are ignored. With no values every quantile is null.
+    Without ``by`` the result is one row. With ``by`` it is one row per group, for a
+    few groups such as the columns of an unpivoted table: the per-group sketches are
+    broadcast. Nulls are ignored; a group with no values gets null quantiles.
     """
     fr = [float(f) for f in fractions]
     m = len(fr)
     margin = 4.0 / accuracy
-    # Below this many values a sketch bracket could be narrower than one value's
-    # rank error, so every value is kept (a bounded amount).
     small = 4 * accuracy
     lows = [max(0.0, f - margin) for f in fr]
     highs = [min(1.0, f + margin) for f in fr]
 
-    base = df.select(F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    group = F.col(by) if by is not None else F.lit(0)
+    base = df.select(group.alias("g"), F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
     probes = F.array(*[F.lit(p) for p in lows + highs])
-    sketch = base.agg(
+    sketch = base.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("x", probes, accuracy).alias("probe"),
     ).select(
+        "g",
         "n",
         F.when(F.col("n") > small, F.slice("probe", 1, m))
         .otherwise(F.array_repeat(F.lit(float("-inf")), m))
@@ -54,10 +58,10 @@ def exact_quantiles(
         .otherwise(F.array_repeat(F.lit(float("inf")), m))
         .alias("hi"),
     )
-    tagged = base.crossJoin(F.broadcast(sketch))
+    tagged = base.join(F.broadcast(sketch), "g")
 
     # Values strictly below each bracket, all fractions in one pass.
-    below = tagged.agg(
+    below = tagged.groupBy("g").agg(
         F.array(*[F.count_if(F.col("x") < F.col("lo")[j]) for j in range(m)]).alias("below")
     )
 
@@ -65,45 +69,41 @@ def exact_quantiles(
     idx = F.sequence(F.lit(0), F.lit(m - 1))
     inside = (
         tagged.select(
+            "g",
             "x",
             F.explode(F.filter(idx, lambda j: (F.col("x") >= F.col("lo")[j]) & (F.col("x") <= F.col("hi")[j]))).alias(
                 "j"
             ),
         )
-        .groupBy("j", "x")
+        .groupBy("g", "j", "x")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     fr_col = F.array(*[F.lit(f) for f in fr])
+    running = Window.partitionBy("g", "j").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        inside.crossJoin(F.broadcast(sketch.select("n"))).crossJoin(F.broadcast(below))
+        inside.join(F.broadcast(sketch.select("g", "n")), "g").join(F.broadcast(below), "g")
         .withColumn("pos", F.element_at(fr_col, F.col("j") + 1) * (F.col("n") - 1).cast("double"))
         .withColumn("k_lo", F.floor("pos"))
         .withColumn("k_hi", F.ceil("pos"))
-        .withColumn(
-            "upto",
-            F.element_at(F.col("below"), F.col("j") + 1)
-            + F.sum("cnt").over(
-                Window.partitionBy("j").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
+        .withColumn("upto", F.element_at(F.col("below"), F.col("j") + 1) + F.sum("cnt").over(running))
         .withColumn("from", F.col("upto") - F.col("cnt"))
     )
 
     def holds(k: str):
         return (F.col("from") <= F.col(k)) & (F.col(k) < F.col("upto"))
 
-    per_fraction = ranked.groupBy("j").agg(
+    per_fraction = ranked.groupBy("g", "j").agg(
         F.first("pos").alias("pos"),
+        F.first("k_lo").alias("k_lo"),
         F.min(F.when(holds("k_lo"), F.col("x"))).alias("v_lo"),
         F.min(F.when(holds("k_hi"), F.col("x"))).alias("v_hi"),
-        F.first("k_lo").alias("k_lo"),
-    )
-    per_fraction = per_fraction.select(
+    ).select(
+        "g",
         "j",
         (F.col("v_lo") + (F.col("pos") - F.col("k_lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
     )
-    by_j = per_fraction.agg(F.map_from_entries(F.collect_list(F.struct("j", "q"))).alias("qmap"))
-    out = sketch.select("n").crossJoin(F.broadcast(by_j))
+    by_group = per_fraction.groupBy("g").agg(F.map_from_entries(F.collect_list(F.struct("j", "q"))).alias("qmap"))
+    out = sketch.select("g", "n").join(by_group, "g", "left")
     values = F.transform(idx, lambda j: F.col("qmap")[j])
     # A bracket that misses its order statistic would be an error of the sketch;
     # fail loudly rather than return a wrong quantile.
@@ -111,5 +111,14 @@ def exact_quantiles(
         values,
         lambda v: F.when((F.col("n") > 0) & v.isNull(), F.raise_error(F.lit("quantile bracket missed"))).otherwise(v),
     )
-    return out.select(F.col("n"), F.when(F.col("n") > 0, checked).otherwise(
-        F.array_repeat(F.lit(None).cast("double"), m)).alias("quantiles"))
+    result = out.select("g", F.col("n"), checked.alias("quantiles"))
+    if by is not None:
+        return result.withColumnRenamed("g", by)
+    # Exactly one row, also for an empty input: n = 0 and null quantiles.
+    found = result.select(F.col("n").alias("r_n"), F.col("quantiles").alias("r_q"))
+    empty = df.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("n"), F.array_repeat(F.lit(None).cast("double"), m).alias("quantiles"))
+    return empty.join(F.broadcast(found), on=F.lit(True), how="left").select(
+        F.coalesce(F.col("r_n"), F.col("n")).alias("n"),
+        F.coalesce(F.col("r_q"), F.col("quantiles")).alias("quantiles"),
+    )

@@ -104,3 +104,19 @@ SELECT passenger_id, age,
          + (age > lo + 3 * (hi - lo) / 5)::INT + (age > lo + 4 * (hi - lo) / 5)::INT AS INTEGER) END AS bin
 FROM p, e
 """
+
+
+def _fare_adaptive_score_sql() -> str:
+    from layerline.plans.sales_sql import ADAPTIVE_FRACTIONS_SQL, adaptive_plan_sql, adaptive_score_sql
+
+    edges, nlab = adaptive_plan_sql("fq")
+    return (
+        "WITH p AS (SELECT passenger_id, any_value(fare) AS fare FROM passenger_manifest GROUP BY 1),\n"
+        f"q AS (SELECT list_transform(quantile_cont(fare, {ADAPTIVE_FRACTIONS_SQL}), lambda v: round(v, 6)) AS fq "
+        "FROM p),\n"
+        f"e AS (SELECT {edges} AS edges, {nlab} AS n FROM q)\n"
+        f"SELECT passenger_id, fare, {adaptive_score_sql('fare', 'edges', 'n', '[1, 2, 3, 4, 5]')} AS score FROM p, e"
+    )
+
+
+ADAPTIVE_SCORE_SQL = _fare_adaptive_score_sql()

@@ -30,7 +30,7 @@ def sales_overview(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice_no").alias("orders"),
         F.sum("amount").cast("double").alias("revenue"),
-        F.avg(F.col("amount").cast("double")).alias("avg_line_amount"),
+        F.avg("amount").cast("double").alias("avg_line_amount"),
     )
     has = F.col("__lines") > 0
     return one.select(
@@ -71,10 +71,13 @@ def segment_of(score_col: str = "rfm_score"):
 def rfm_segments(customer_rfm: DataFrame) -> DataFrame:
     """Customers, total and mean spend per RFM segment, total spend descending."""
     seg = customer_rfm.withColumn("segment", segment_of())
+    # Spend values carry three decimals, so they are summed exactly: a double sum's
+    # order-dependent noise could otherwise flip a rounding at half a cent.
+    spend = F.col("monetary").cast("decimal(38,3)")
     out = seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum("monetary").alias("revenue"),
-        F.avg("monetary").alias("avg_monetary"),
+        F.sum(spend).cast("double").alias("revenue"),
+        F.avg(spend).cast("double").alias("avg_monetary"),
     )
     return out.select(
         "segment", "customers", round_half_away("revenue").alias("revenue"),
@@ -222,7 +225,8 @@ def rfm_segments_by_country(customer_rfm: DataFrame, dim_customer: DataFrame) ->
     seg = customer_rfm.select("customer_id", "monetary", segment_of().alias("segment"))
     joined = seg.join(dim_customer.select("customer_id", "country"), "customer_id", "left")
     return joined.groupBy("country", "segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue"))
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.col("monetary").cast("decimal(38,3)")).cast("double").alias("revenue"))
 
 
 def late_arrival_report(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:

@@ -117,7 +117,7 @@ SALES_OVERVIEW_SQL = _on_silver(f"""
 SELECT CASE WHEN count(*) > 0 THEN count(DISTINCT customer_id) END AS customers,
        CASE WHEN count(*) > 0 THEN count(DISTINCT invoice_no) END AS orders,
        {_ha("CAST(sum(amount) AS DOUBLE)")} AS revenue,
-       {_ha("avg(CAST(amount AS DOUBLE))")} AS avg_line_amount
+       {_ha("CAST(avg(amount) AS DOUBLE)")} AS avg_line_amount
 FROM silver WHERE NOT is_return
 """)
 
@@ -307,3 +307,93 @@ APPROX_DAILY_CUSTOMERS_EXACT_SQL = _on_silver("""
 SELECT CAST(invoice_ts AS DATE) AS day, CAST(count(DISTINCT customer_id) AS DOUBLE) AS approx_customers
 FROM silver WHERE invoice_ts IS NOT NULL GROUP BY 1
 """)
+
+
+# Quantile fractions the adaptive score reads, in this order (1-based positions in SQL
+# lists): 0, 1/5, 1/4, 1/3, 2/5, 1/2, 3/5, 2/3, 3/4, 4/5, 1.
+ADAPTIVE_FRACTIONS_SQL = "[0.0, 0.2, 0.25, 1.0/3, 0.4, 0.5, 0.6, 2.0/3, 0.75, 0.8, 1.0]"
+
+
+def adaptive_plan_sql(qs: str) -> tuple[str, str]:
+    """SQL for (edges, number of labels) of the adaptive score, from the quantile list ``qs``."""
+    def q(i: int) -> str:
+        return f"{qs}[{i}]"
+
+    quint = f"[{q(1)}, {q(2)}, {q(5)}, {q(7)}, {q(10)}, {q(11)}]"
+    cands = {4: f"[{q(1)}, {q(3)}, {q(6)}, {q(9)}, {q(11)}]", 3: f"[{q(1)}, {q(4)}, {q(8)}, {q(11)}]",
+             2: f"[{q(1)}, {q(6)}, {q(11)}]", 1: f"[{q(1)}, {q(11)}]"}
+    equal = "[" + ", ".join(f"{q(1)} + {i} * ({q(11)} - {q(1)}) / 5" for i in range(6)) + "]"
+    k = f"(len(list_distinct({quint})) - 1)"
+    edges = f"CASE WHEN {k} = 5 THEN {quint}"
+    nlab = f"CASE WHEN {k} = 5 THEN 5"
+    for kk, cand in cands.items():
+        ok = f"len(list_distinct({cand})) = {kk + 1}"
+        edges += f" WHEN {k} = {kk} AND {ok} THEN {cand} WHEN {k} = {kk} THEN {equal}"
+        nlab += f" WHEN {k} = {kk} AND {ok} THEN {kk} WHEN {k} = {kk} THEN 5"
+    return edges + " END", nlab + " END"
+
+
+def adaptive_score_sql(value: str, edges: str, nlab: str, labels: str) -> str:
+    """SQL for the score of ``value`` given columns holding the edges and label count."""
+    interior = f"list_slice(list_sort(list_distinct({edges})), 2, len(list_distinct({edges})) - 1)"
+    idx = f"(1 + len(list_filter({interior}, lambda e: e < {value})))"
+    return (f"CASE WHEN {value} IS NULL OR {edges} IS NULL THEN NULL "
+            f"ELSE CAST({labels}[least({idx}, {nlab})] AS INTEGER) END")
+
+
+def _quantile_list(col: str) -> str:
+    return f"list_transform(quantile_cont({col}::DOUBLE, {ADAPTIVE_FRACTIONS_SQL}), lambda v: round(v, 6))"
+
+
+def _plan_columns(name: str) -> str:
+    edges, nlab = adaptive_plan_sql(f"{name}_q")
+    return f"{edges} AS {name}_edges, {nlab} AS {name}_n"
+
+
+CUSTOMER_RFM_SQL = _on_silver(f"""
+WITH c AS ({CUSTOMER_METRICS_BODY}),
+q AS (SELECT {_quantile_list("recency_days")} AS r_q, {_quantile_list("frequency")} AS f_q,
+             {_quantile_list("monetary")} AS m_q FROM c),
+p AS (SELECT {_plan_columns("r")}, {_plan_columns("f")}, {_plan_columns("m")} FROM q),
+s AS (
+  SELECT c.customer_id, c.last_purchase, c.frequency, c.monetary, c.recency_days,
+    {adaptive_score_sql("recency_days", "r_edges", "r_n", "[5, 4, 3, 2, 1]")} AS r_score,
+    {adaptive_score_sql("frequency", "f_edges", "f_n", "[1, 2, 3, 4, 5]")} AS f_score,
+    {adaptive_score_sql("monetary", "m_edges", "m_n", "[1, 2, 3, 4, 5]")} AS m_score
+  FROM c, p)
+SELECT *, CAST(coalesce(r_score, 0) + coalesce(f_score, 0) + coalesce(m_score, 0) AS DOUBLE) AS rfm_score FROM s
+""")
+
+
+_SEGMENT = """CASE WHEN rfm_score >= 10 THEN 'VIP' WHEN rfm_score >= 7 THEN 'high value'
+                   WHEN rfm_score >= 5 THEN 'medium' ELSE 'low value' END"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH rfm AS ({CUSTOMER_RFM_SQL})
+SELECT customer_id, {_ha("monetary")} AS monetary, frequency, recency_days FROM rfm ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH rfm AS ({CUSTOMER_RFM_SQL})
+SELECT {_SEGMENT} AS segment, count(*) AS customers, {_ha("sum(monetary::DECIMAL(38, 3))::DOUBLE")} AS revenue,
+       {_ha("avg(monetary::DECIMAL(38, 3))::DOUBLE")} AS avg_monetary
+FROM rfm GROUP BY 1
+"""
+
+RFM_SEGMENTS_BY_COUNTRY_SQL = f"""
+WITH rfm AS ({CUSTOMER_RFM_SQL}),
+dim AS ({DIM_CUSTOMER_SQL})
+SELECT d.country, {_SEGMENT} AS segment, count(*) AS customers, sum(monetary::DECIMAL(38, 3))::DOUBLE AS revenue
+FROM rfm LEFT JOIN dim d USING (customer_id) GROUP BY 1, 2
+"""
+
+COLUMN_COMPLETENESS_SQL = _on_silver("""
+WITH t AS (SELECT count(*) AS n, count(invoice_no) AS invoice_no, count(stock_code) AS stock_code,
+                  count(description) AS description, count(quantity) AS quantity, count(invoice_ts) AS invoice_ts,
+                  count(unit_price) AS unit_price, count(customer_id) AS customer_id, count(country) AS country,
+                  count(is_return) AS is_return, count(amount) AS amount, count(*) AS processed_at FROM silver),
+u AS (UNPIVOT t ON COLUMNS(* EXCLUDE (n)) INTO NAME column_name VALUE filled)
+SELECT column_name, CASE WHEN n > 0 THEN 100.0 * filled / n END AS filled_pct,
+       CASE WHEN n > 0 THEN 100.0 * filled / n >= 95 END AS meets_target
+FROM u
+""")

@@ -17,6 +17,12 @@ CASES = [
     ("product_metrics", sq.run_product_metrics, ssql.PRODUCT_METRICS_SQL, False),
     ("return_metrics", sq.run_return_metrics, ssql.RETURN_METRICS_SQL, False),
     ("customer_metrics", sq.run_customer_metrics, ssql.CUSTOMER_METRICS_SQL, False),
+    ("customer_rfm", sq.run_customer_rfm, ssql.CUSTOMER_RFM_SQL, False),
+    ("adaptive_score", pq.run_adaptive_score, psql.ADAPTIVE_SCORE_SQL, False),
+    ("top_customers", sq.run_top_customers, ssql.TOP_CUSTOMERS_SQL, True),
+    ("rfm_segments", sq.run_rfm_segments, ssql.RFM_SEGMENTS_SQL, False),
+    ("rfm_segments_by_country", sq.run_rfm_segments_by_country, ssql.RFM_SEGMENTS_BY_COUNTRY_SQL, False),
+    ("column_completeness", sq.run_column_completeness, ssql.COLUMN_COMPLETENESS_SQL, False),
     ("dim_customer", sq.run_dim_customer, ssql.DIM_CUSTOMER_SQL, False),
     ("dim_product", sq.run_dim_product, ssql.DIM_PRODUCT_SQL, False),
     ("cleaning_audit", sq.run_cleaning_audit, ssql.CLEANING_AUDIT_SQL, False),
