@@ -124,3 +124,23 @@ def run_csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from layerline.sources.files import parquet_scan
 
     return quarantine_report(parquet_scan(spark, table_path(data_dir, "sales_csv_lines"), schema=SALES_CSV_LINES))
+
+
+def run_sales_pipeline_from_csv(spark: SparkSession, uri: str, root: str,
+                                run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Full refresh from retail export CSV files at ``uri`` into the lake at ``root``."""
+    from layerline.session import configure
+    from layerline.sources.files import read_sales_csv
+
+    configure(spark)
+    return sp.run_sales_pipeline(spark, read_sales_csv(spark, uri), Lake(root), uri, run_ts)
+
+
+def run_passenger_pipeline_from_csv(spark: SparkSession, uri: str, root: str,
+                                    run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Full passenger refresh from a passenger-list CSV at ``uri`` into the lake at ``root``."""
+    from layerline.session import configure
+    from layerline.sources.files import read_passenger_csv
+
+    configure(spark)
+    return pp.run_passenger_pipeline(spark, read_passenger_csv(spark, uri), Lake(root), uri, run_ts)
