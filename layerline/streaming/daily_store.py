@@ -82,17 +82,28 @@ def _visible(spark: SparkSession, store: DailyStore, name: str, merge_id: int) -
     return rows.join(finished_merges(spark, store), "merge_id", "left_semi")
 
 
-def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, merge_id: int) -> None:
-    """Merge raw invoice lines into the store under ``merge_id`` (idempotent)."""
+def keyed_lines(raw_lines: DataFrame) -> DataFrame:
+    """Distinct parsed lines with their day and 128-bit key."""
     parsed = sales.deduplicate_lines(sales.parse_lines(raw_lines))
     k1, k2 = line_key(list(sales.DEDUP_COLUMNS))
-    keyed = parsed.withColumns({"day": F.to_date("invoice_ts"), "k1": k1, "k2": k2})
+    return parsed.withColumns({"day": F.to_date("invoice_ts"), "k1": k1, "k2": k2})
 
+
+def fresh_lines(spark: SparkSession, keyed: DataFrame, store: DailyStore, merge_id: int) -> DataFrame:
+    """Keyed lines that no finished merge has brought before."""
     days = keyed.select("day").where(F.col("day").isNotNull()).distinct()
     seen = _visible(spark, store, "seen", merge_id)
-    seen = seen.join(days, "day", "left_semi").unionByName(seen.where(F.col("day").isNull()))
+    # The touched days are at most one row per calendar day: broadcasting them lets the
+    # scan of ``seen`` prune to those day partitions.
+    seen = seen.join(F.broadcast(days), "day", "left_semi").unionByName(seen.where(F.col("day").isNull()))
     cond = [keyed["k1"] == seen["k1"], keyed["k2"] == seen["k2"], keyed["day"].eqNullSafe(seen["day"])]
-    fresh = keyed.join(seen, cond, "left_anti").withColumn("merge_id", F.lit(merge_id).cast("bigint"))
+    return keyed.join(seen, cond, "left_anti").withColumn("merge_id", F.lit(merge_id).cast("bigint"))
+
+
+def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, merge_id: int) -> None:
+    """Merge raw invoice lines into the store under ``merge_id`` (idempotent)."""
+    keyed = keyed_lines(raw_lines)
+    fresh = fresh_lines(spark, keyed, store, merge_id)
     _write(fresh.select("k1", "k2", "day", "merge_id"), store, "seen", ["day", "merge_id"])
 
     # Contributions of the new lines, from what was just stored.
@@ -118,7 +129,7 @@ def refresh_days(spark: SparkSession, store: DailyStore, merge_id: int) -> None:
     visible = rows.join(finished_merges(spark, store), "merge_id", "left_semi").where(
         F.col("merge_id") != F.lit(merge_id)).unionByName(current)
     touched = current.select("day").distinct()
-    mart = visible.join(touched, "day", "left_semi").groupBy("day").agg(
+    mart = visible.join(F.broadcast(touched), "day", "left_semi").groupBy("day").agg(
         F.count_distinct("invoice_no").alias("orders"),
         F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
