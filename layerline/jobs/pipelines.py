@@ -144,3 +144,18 @@ def run_passenger_pipeline_from_csv(spark: SparkSession, uri: str, root: str,
 
     configure(spark)
     return pp.run_passenger_pipeline(spark, read_passenger_csv(spark, uri), Lake(root), uri, run_ts)
+
+
+def run_passenger_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of the raw manifest; the profile and numeric description are written too."""
+    from layerline.plans.quality_reports import passenger_quality_check
+
+    return passenger_quality_check(spark, passenger_manifest(spark, data_dir), lake(spark))
+
+
+def run_sales_quality_report(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Quality score of the clean lines; completeness, nulls and numeric summary are written too."""
+    from layerline.jobs.common import silver
+    from layerline.plans.quality_reports import sales_quality_report
+
+    return sales_quality_report(spark, silver(spark, data_dir, run_ts), lake(spark))

@@ -131,3 +131,13 @@ def test_marts_reconcile_with_silver(spark, data_root, folder):
     total = dated.agg(F.sum(F.col("amount").cast("double"))).first()[0]
     assert daily[1] == pytest.approx(total) and monthly[1] == pytest.approx(total)
     assert monthly[0] <= daily[0]
+
+
+def test_daily_metrics_ignore_partitioning_and_row_order(spark, data_root):
+    from layerline.jobs.common import silver as silver_job
+
+    s = silver_job(spark, f"{data_root}/odd")
+    base = sorted((tuple(r) for r in sales.daily_metrics(s).collect()), key=repr)
+    shuffled = s.repartition(7).orderBy(F.rand(11))
+    again = sorted((tuple(r) for r in sales.daily_metrics(shuffled).collect()), key=repr)
+    assert again == base
