@@ -85,3 +85,29 @@ def test_equal_width_bins(spark):
     assert [r.bin for r in out] == [1, 1, 1, 3, 5, None]
     same = equal_width_bins(_frame(spark, [4, 4]), "x", 5).collect()
     assert [r.bin for r in same] == [1, 1]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=40), min_size=2, max_size=80))
+def test_quantile_bins_agree_with_pandas_qcut(spark, values):
+    import pandas as pd
+
+    out = quantile_bins(_frame(spark, values), "x", [0, 0.25, 0.5, 0.75, 1]).orderBy("id").collect()
+    codes = pd.qcut(pd.Series(values, dtype="float64"), 4, labels=False, duplicates="drop")
+    want = [None if pd.isna(c) else int(c) + 1 for c in codes]
+    if len(set(values)) == 1:
+        want = [1] * len(values)
+    assert [r.bin for r in out] == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=50).map(lambda v: v * 5), min_size=2, max_size=80))
+def test_equal_width_bins_agree_with_pandas_cut(spark, values):
+    import pandas as pd
+
+    out = equal_width_bins(_frame(spark, values), "x", 5).orderBy("id").collect()
+    if len(set(values)) == 1:
+        assert [r.bin for r in out] == [1] * len(values)
+        return
+    codes = pd.cut(pd.Series(values, dtype="float64"), 5, labels=False)
+    assert [r.bin for r in out] == [int(c) + 1 for c in codes]
