@@ -3,16 +3,17 @@
 The mart's distinct counts are not additive, so the store keeps, per day, what they
 are counted over - never the lines themselves:
 
-* ``seen``      - a 128-bit key of every distinct parsed line landed so far, by day.
-  Equal lines share their invoice time, hence their day, so a merge looks up only the
-  partitions of the days it brings, however late a copy arrives.
+* ``seen``      - a 128-bit key of every distinct parsed line landed so far. Equal
+  lines share their invoice time, hence their month, so a merge looks up only the
+  partitions of the months it brings, however late a copy arrives.
 * ``state``     - per day, the distinct invoice numbers and customer ids of the clean
   lines (one row each) and each merge's exact net revenue (additive), in one table.
-* ``daily``     - the mart itself, by day; a merge rewrites only its days.
+* ``daily``     - the mart itself; a merge rewrites only the months it touches.
 
-Every table is partitioned by (day, merge_id) and written with dynamic partition
-overwrite, so running a merge again replaces exactly what it wrote: a re-run is a
-no-op and a failed merge can be retried. Rows of merges not recorded as finished are
+Tables are partitioned by invoice month (a merge of one landing date touches the
+month or two its late lines belong to) and by merge id, and written with dynamic
+partition overwrite, so running a merge again replaces exactly what it wrote: a
+re-run is a no-op and a failed merge can be retried. Rows of merges not recorded as finished are
 ignored by later merges, so a stop at any point loses and repeats nothing.
 """
 
@@ -37,14 +38,15 @@ class DailyStore:
 
 
 _SCHEMAS = {
-    "seen": "k1 bigint, k2 bigint, day date, merge_id bigint",
-    "state": "invoice_no string, customer_id bigint, revenue decimal(38,3), day date, merge_id bigint",
-    "daily": "orders bigint, revenue double, customers bigint, avg_ticket double, day date",
+    "seen": "k1 bigint, k2 bigint, day date, month string, merge_id bigint",
+    "state": "invoice_no string, customer_id bigint, revenue decimal(38,3), day date, month string, merge_id bigint",
+    "daily": "orders bigint, revenue double, customers bigint, avg_ticket double, day date, month string",
     "progress": "batch_id bigint, merge_id bigint",
 }
 
 
-_PARTITIONS = {"seen": ["day", "merge_id"], "state": ["day", "merge_id"], "daily": ["day"], "progress": ["merge_id"]}
+_PARTITIONS = {"seen": ["month", "merge_id"], "state": ["month", "merge_id"], "daily": ["month"],
+               "progress": ["merge_id"]}
 
 
 def ensure_store(spark: SparkSession, store: DailyStore) -> None:
@@ -59,8 +61,8 @@ def _read(spark: SparkSession, store: DailyStore, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, store: DailyStore, name: str, cols: list[str]) -> None:
-    # Clustering by day gives each day partition one file per merge.
-    df.repartition(F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(
+    # Clustering by the first partition column gives each partition one file per merge.
+    df.repartition(F.col(cols[0])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(
         store.table(name))
 
 
@@ -86,56 +88,64 @@ def keyed_lines(raw_lines: DataFrame) -> DataFrame:
     """Distinct parsed lines with their day and 128-bit key."""
     parsed = sales.deduplicate_lines(sales.parse_lines(raw_lines))
     k1, k2 = line_key(list(sales.DEDUP_COLUMNS))
-    return parsed.withColumns({"day": F.to_date("invoice_ts"), "k1": k1, "k2": k2})
+    return parsed.withColumns({"day": F.to_date("invoice_ts"), "month": F.date_format("invoice_ts", "yyyy-MM"),
+                               "k1": k1, "k2": k2})
 
 
 def fresh_lines(spark: SparkSession, keyed: DataFrame, store: DailyStore, merge_id: int) -> DataFrame:
     """Keyed lines that no finished merge has brought before."""
-    days = keyed.select("day").where(F.col("day").isNotNull()).distinct()
+    months = keyed.select("month").where(F.col("month").isNotNull()).distinct()
     seen = _visible(spark, store, "seen", merge_id)
-    # The touched days are at most one row per calendar day: broadcasting them lets the
-    # scan of ``seen`` prune to those day partitions.
-    seen = seen.join(F.broadcast(days), "day", "left_semi").unionByName(seen.where(F.col("day").isNull()))
+    # The touched months are at most one row per calendar month: broadcasting them lets
+    # the scan of ``seen`` prune to those partitions.
+    seen = seen.join(F.broadcast(months), "month", "left_semi").unionByName(seen.where(F.col("month").isNull()))
     cond = [keyed["k1"] == seen["k1"], keyed["k2"] == seen["k2"], keyed["day"].eqNullSafe(seen["day"])]
     return keyed.join(seen, cond, "left_anti").withColumn("merge_id", F.lit(merge_id).cast("bigint"))
 
 
 def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, merge_id: int) -> None:
-    """Merge raw invoice lines into the store under ``merge_id`` (idempotent)."""
-    keyed = keyed_lines(raw_lines)
-    fresh = fresh_lines(spark, keyed, store, merge_id)
-    _write(fresh.select("k1", "k2", "day", "merge_id"), store, "seen", ["day", "merge_id"])
-
-    # Contributions of the new lines, from what was just stored.
-    stored = _read(spark, store, "seen").where(F.col("merge_id") == F.lit(merge_id)).select("k1", "k2", "day")
-    new_lines = keyed.join(stored, ["k1", "k2"], "left_semi")
-    clean = sales.clean_lines(new_lines.drop("k1", "k2", "day")).where(F.col("invoice_ts").isNotNull())
-    clean = clean.withColumns({"day": F.to_date("invoice_ts"), "merge_id": F.lit(merge_id).cast("bigint")})
-    none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("decimal(38,3)")
-    invoices = clean.select("invoice_no", none_l.alias("customer_id"), none_d.alias("revenue"), "day",
-                            "merge_id").distinct()
-    customers = clean.select(none_s.alias("invoice_no"), "customer_id", none_d.alias("revenue"), "day",
-                             "merge_id").distinct()
-    revenue = clean.groupBy("day", "merge_id").agg(F.sum("amount").cast("decimal(38,3)").alias("revenue")).select(
-        none_s.alias("invoice_no"), none_l.alias("customer_id"), "revenue", "day", "merge_id")
-    _write(invoices.unionByName(customers).unionByName(revenue), store, "state", ["day", "merge_id"])
-    refresh_days(spark, store, merge_id)
-
-
-def refresh_days(spark: SparkSession, store: DailyStore, merge_id: int) -> None:
-    """Recompute the mart rows of the days merge ``merge_id`` touched."""
+    """Merge raw invoice lines into the store under ``merge_id`` (idempotent).
+
+    The merge's new lines are kept (memory, spilling to disk) while both the line keys
+    and the day state are written from them; they are one merge's lines, not the history.
+    """
+    from pyspark import StorageLevel
+
+    fresh = fresh_lines(spark, keyed_lines(raw_lines), store, merge_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write(fresh.select("k1", "k2", "day", "month", "merge_id"), store, "seen", ["month", "merge_id"])
+        clean = sales.clean_lines(fresh.drop("k1", "k2", "day", "month", "merge_id")).where(
+            F.col("invoice_ts").isNotNull())
+        clean = clean.withColumns({"day": F.to_date("invoice_ts"), "month": F.date_format("invoice_ts", "yyyy-MM"),
+                                   "merge_id": F.lit(merge_id).cast("bigint")})
+        none_s = F.lit(None).cast("string")
+        none_l = F.lit(None).cast("bigint")
+        none_d = F.lit(None).cast("decimal(38,3)")
+        keys = ["day", "month", "merge_id"]
+        invoices = clean.select("invoice_no", none_l.alias("customer_id"), none_d.alias("revenue"), *keys).distinct()
+        customers = clean.select(none_s.alias("invoice_no"), "customer_id", none_d.alias("revenue"), *keys).distinct()
+        revenue = clean.groupBy(*keys).agg(F.sum("amount").cast("decimal(38,3)").alias("revenue")).select(
+            none_s.alias("invoice_no"), none_l.alias("customer_id"), "revenue", *keys)
+        _write(invoices.unionByName(customers).unionByName(revenue), store, "state", ["month", "merge_id"])
+    finally:
+        fresh.unpersist()
+    refresh_months(spark, store, merge_id)
+
+
+def refresh_months(spark: SparkSession, store: DailyStore, merge_id: int) -> None:
+    """Recompute the mart rows of the months merge ``merge_id`` touched."""
     rows = _read(spark, store, "state")
     current = rows.where(F.col("merge_id") == F.lit(merge_id))
     visible = rows.join(finished_merges(spark, store), "merge_id", "left_semi").where(
         F.col("merge_id") != F.lit(merge_id)).unionByName(current)
-    touched = current.select("day").distinct()
-    mart = visible.join(F.broadcast(touched), "day", "left_semi").groupBy("day").agg(
+    touched = current.select("month").distinct()
+    mart = visible.join(F.broadcast(touched), "month", "left_semi").groupBy("day", "month").agg(
         F.count_distinct("invoice_no").alias("orders"),
         F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
     mart = mart.withColumn("avg_ticket", round_half_even(F.try_divide(F.col("revenue"), F.col("orders")), 2))
-    _write(mart.select("orders", "revenue", "customers", "avg_ticket", "day"), store, "daily", ["day"])
+    _write(mart.select("orders", "revenue", "customers", "avg_ticket", "day", "month"), store, "daily", ["month"])
 
 
 def mark_finished(spark: SparkSession, store: DailyStore, batch_ids: list[int], merge_id: int) -> None:
