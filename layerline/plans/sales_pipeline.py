@@ -24,6 +24,24 @@ PUBLISHED_SALES_TABLES = (
 )
 
 
+def write_concurrently(outputs: dict[str, tuple[DataFrame, str]], max_workers: int = 8) -> list[tuple[str, int]]:
+    """Write independent outputs as concurrent Spark jobs; returns (name, rows written).
+
+    Each mart is a small aggregate whose job alone leaves most task slots idle;
+    submitting them together lets the scheduler overlap them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, (df, path) = item
+        counted, obs = with_count(df, f"write_{name}")
+        parquet_sink(counted, path)
+        return name, observed_count(obs)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(outputs)))) as pool:
+        return list(pool.map(write, outputs.items()))
+
+
 def run_key(source: str, run_ts: _dt.datetime) -> str:
     return f"{source}@{run_ts.isoformat()}"
 
@@ -72,12 +90,9 @@ def refresh_sales_gold(spark: SparkSession, lake: Lake, run_key_value: str = "")
         "return_metrics": sales.return_metrics(silver),
         "customer_rfm": sales.customer_rfm(customers),
     }
-    written = []
-    for name, df in marts.items():
-        counted, obs = with_count(df, f"gold_{name}")
-        parquet_sink(counted, lake.table("gold", name))
-        written.append((name, observed_count(obs)))
+    written = dict(write_concurrently({name: (df, lake.table("gold", name)) for name, df in marts.items()}))
     mark_stage(spark, lake, "sales_gold", run_key_value)
+    written = [(name, written[name]) for name in marts]
     return spark.createDataFrame(written, "mart string, rows bigint")
 
 
