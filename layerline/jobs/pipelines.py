@@ -20,26 +20,31 @@ def lake(spark: SparkSession) -> Lake:
 
 
 def run_sales_bronze_load(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the raw lines in bronze with lineage; returns the table read back."""
     raw = invoice_lines(spark, data_dir)
     return sp.load_sales_bronze(spark, raw, lake(spark), table_path(data_dir, "invoice_lines"), run_ts)
 
 
 def run_sales_silver_clean(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load bronze, then clean it into silver; returns silver read back."""
     run_sales_bronze_load(spark, data_dir, run_ts)
     return sp.clean_sales_silver(spark, lake(spark), run_ts, table_path(data_dir, "invoice_lines"))
 
 
 def run_sales_gold_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Rebuild the six marts from silver; returns each mart's row count."""
     run_sales_silver_clean(spark, data_dir, run_ts)
     return sp.refresh_sales_gold(spark, lake(spark))
 
 
 def run_sales_publish(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the fact, marts and dimensions as tables; returns their read-back counts."""
     run_sales_gold_refresh(spark, data_dir, run_ts)
     return sp.publish_sales(spark, lake(spark))
 
 
 def run_sales_full_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Bronze to published tables, resuming finished stages; returns the published counts."""
     raw = invoice_lines(spark, data_dir)
     return sp.run_sales_pipeline(spark, raw, lake(spark), table_path(data_dir, "invoice_lines"), run_ts)
 
@@ -55,11 +60,13 @@ def run_sales_load_validation(spark: SparkSession, data_dir: str,
 
 def run_passenger_bronze_load(spark: SparkSession, data_dir: str,
                               run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the raw manifest in bronze with lineage; returns the table read back."""
     raw = passenger_manifest(spark, data_dir)
     return pp.load_passenger_bronze(spark, raw, lake(spark), table_path(data_dir, "passenger_manifest"), run_ts)
 
 
 def run_passenger_publish(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Clean, derive, aggregate and publish the passenger tables; returns their counts."""
     run_passenger_bronze_load(spark, data_dir, run_ts)
     the_lake = lake(spark)
     pp.clean_passenger_silver(spark, the_lake)
@@ -70,6 +77,7 @@ def run_passenger_publish(spark: SparkSession, data_dir: str, run_ts: _dt.dateti
 
 def run_passenger_full_refresh(spark: SparkSession, data_dir: str,
                                run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The passenger chain end to end; returns the class and sex summary from the published table."""
     raw = passenger_manifest(spark, data_dir)
     return pp.run_passenger_pipeline(spark, raw, lake(spark), table_path(data_dir, "passenger_manifest"), run_ts)
 
@@ -83,6 +91,7 @@ def run_class_sex_summary(spark: SparkSession, data_dir: str, run_ts: _dt.dateti
 
 
 def run_table_row_counts(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the sales and passenger tables, then list them with row counts."""
     run_sales_publish(spark, data_dir, run_ts)
     run_passenger_publish(spark, data_dir, run_ts)
     return table_row_counts(spark, sp.PUBLISHED_SALES_TABLES + pp.PUBLISHED_PASSENGER_TABLES)

@@ -10,136 +10,169 @@ from layerline.plans import sales, sales_reports
 
 
 def run_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice day: distinct invoices, net revenue, distinct customers, average ticket."""
     return sales.daily_metrics(silver(spark, data_dir))
 
 
 def run_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month (YYYY-MM): distinct invoices, net revenue, distinct customers, average ticket."""
     return sales.monthly_metrics(silver(spark, data_dir))
 
 
 def run_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: distinct invoices, net revenue and distinct customers."""
     return sales.country_metrics(silver(spark, data_dir))
 
 
 def run_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock code and description: net units, net revenue and distinct invoices."""
     return sales.product_metrics(silver(spark, data_dir))
 
 
 def run_return_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock code and description over return lines: returned units, value and invoices."""
     return sales.return_metrics(silver(spark, data_dir))
 
 
 def run_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: last purchase, distinct invoices, net spend and whole days since the last purchase."""
     return customers(spark, data_dir)
 
 
 def run_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer metrics with recency, frequency and monetary scores (1-5) and their total."""
     return sales.customer_rfm(customers(spark, data_dir))
 
 
 def run_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with the country of their first line."""
     return sales.dim_customer(silver(spark, data_dir))
 
 
 def run_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock code with the description and unit price of its first line."""
     return sales.dim_product(silver(spark, data_dir))
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw lines, after removing repeats, and after the price filter."""
     return sales.cleaning_audit(invoice_lines(spark, data_dir))
 
 
 def run_sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Without returns: distinct customers, invoices, revenue and mean line amount (rounded)."""
     return sales_reports.sales_overview(silver(spark, data_dir))
 
 
 def run_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest net revenue."""
     return sales_reports.top_products(run_product_metrics(spark, data_dir))
 
 
 def run_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the highest net revenue."""
     return sales_reports.top_countries(run_country_metrics(spark, data_dir))
 
 
 def run_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue (rounded), invoices and customers, in month order."""
     return sales_reports.monthly_sales(run_monthly_metrics(spark, data_dir))
 
 
 def run_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest net spend, with frequency and recency."""
     return sales_reports.top_customers(run_customer_rfm(spark, data_dir))
 
 
 def run_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, total and mean spend per RFM segment."""
     return sales_reports.rfm_segments(run_customer_rfm(spark, data_dir))
 
 
 def run_returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales, returned value and the return rate in percent (rounded)."""
     return sales_reports.returns_summary(silver(spark, data_dir))
 
 
 def run_top_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the largest returned value."""
     return sales_reports.top_returned_products(run_return_metrics(spark, data_dir))
 
 
 def run_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and revenue per weekday without returns, Sunday first."""
     return sales_reports.weekday_sales(silver(spark, data_dir))
 
 
 def run_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth in percent (rounded)."""
     return sales_reports.monthly_growth(run_monthly_metrics(spark, data_dir))
 
 
 def run_latest_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most recent days of the daily mart."""
     return sales_reports.latest_daily_metrics(run_daily_metrics(spark, data_dir))
 
 
 def run_country_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, net revenue and customers per country and month."""
     return sales_reports.country_monthly_metrics(silver(spark, data_dir))
 
 
 def run_country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth within each country."""
     return sales_reports.country_monthly_growth(run_country_monthly_metrics(spark, data_dir))
 
 
 def run_product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold, units returned and their ratio per product."""
     return sales_reports.product_return_rate(silver(spark, data_dir))
 
 
 def run_customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers still buying N months after their first month, per first-month cohort."""
     return sales_reports.customer_cohort_retention(silver(spark, data_dir))
 
 
 def run_invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per invoice: customer, country, time, lines, units, net amount, return flag."""
     return sales_reports.invoice_summary(silver(spark, data_dir))
 
 
 def run_customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoices and net spend per customer and month."""
     return sales_reports.customer_monthly_spend(silver(spark, data_dir))
 
 
 def run_product_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions or prices."""
     return sales_reports.product_code_conflicts(silver(spark, data_dir))
 
 
 def run_customer_multi_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose lines name more than one country, with the dimension's country."""
     lines = silver(spark, data_dir)
     return sales_reports.customer_multi_country(lines, sales.dim_customer(lines))
 
 
 def run_rfm_segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment sizes and spend per customer country."""
     rfm = sales.customer_rfm(customers(spark, data_dir))
     return sales_reports.rfm_segments_by_country(rfm, sales.dim_customer(silver(spark, data_dir)))
 
 
 def run_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing date: lines, unparsed invoice times, lines over 48 hours late, longest delay."""
     return sales_reports.late_arrival_report(invoice_lines(spark, data_dir))
 
 
 def run_resent_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, and lines repeating a business row that landed earlier."""
     return sales_reports.resent_line_report(invoice_lines(spark, data_dir))
 
 
 def run_approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per day."""
     from pyspark.sql import functions as F
 
     lines = silver(spark, data_dir).where(F.col("invoice_ts").isNotNull())
@@ -148,10 +181,12 @@ def run_approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch deciles of customer net spend (exact minimum and maximum)."""
     return approx.approx_quantiles(customers(spark, data_dir), "monetary", [i / 10 for i in range(11)])
 
 
 def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stock codes with the most units sold, returns excluded."""
     from pyspark.sql import functions as F
 
     kept = silver(spark, data_dir).where(~F.col("is_return"))
@@ -159,29 +194,36 @@ def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every raw invoice-line column."""
     return quality.null_counts(invoice_lines(spark, data_dir))
 
 
 def run_column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent filled per silver column and whether it meets a 95 % target."""
     return quality.column_completeness(silver(spark, data_dir))
 
 
 def run_overall_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of filled cells in the raw invoice lines."""
     return quality.overall_completeness(invoice_lines(spark, data_dir))
 
 
 def run_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and percent unique in the raw invoice lines."""
     return quality.uniqueness(invoice_lines(spark, data_dir))
 
 
 def run_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean of quantity, unit price and amount in silver."""
     return quality.numeric_summary(silver(spark, data_dir), ["quantity", "unit_price", "amount"])
 
 
 def run_raw_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, uniqueness, score and grade of the raw invoice lines."""
     return quality.quality_score(invoice_lines(spark, data_dir)).select(
         "completeness_pct", "uniqueness_pct", "score", "grade")
 
 
 def run_sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, completeness, duplicates, uniqueness, score and grade of silver."""
     return quality.quality_score(silver(spark, data_dir))
