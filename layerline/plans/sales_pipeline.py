@@ -136,10 +136,17 @@ def run_sales_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source:
 
 
 def expected_sales_tables(raw: DataFrame, run_ts: _dt.datetime, source: str) -> dict[str, DataFrame]:
-    """Each published table as its own definition computes it from the raw input."""
-    silver = sales.silver_sales(sales.bronze_sales(raw, source, run_ts), run_ts)
+    """Each published table as its own definition computes it from the raw input.
+
+    The recomputed silver lines and customer metrics are checkpointed in the shared
+    folder once, so the nine tables do not each repeat the dedup shuffle.
+    """
+    from layerline.session import materialize
+
+    silver = materialize(sales.silver_sales(sales.bronze_sales(raw, source, run_ts), run_ts))
     out = {"sales": silver}
     out.update(sales.gold_sales(silver))
+    out["customer_rfm"] = sales.customer_rfm(materialize(sales.customer_metrics(silver)))
     out["dim_customer"] = sales.dim_customer(silver)
     out["dim_product"] = sales.dim_product(silver)
     return out
