@@ -397,3 +397,26 @@ SELECT column_name, CASE WHEN n > 0 THEN 100.0 * filled / n END AS filled_pct,
        CASE WHEN n > 0 THEN 100.0 * filled / n >= 95 END AS meets_target
 FROM u
 """)
+
+SALES_QUALITY_REPORT_SQL = _on_silver("""
+WITH t AS (
+  SELECT count(*) AS rows,
+         count(invoice_no) + count(stock_code) + count(description) + count(quantity) + count(invoice_ts)
+         + count(unit_price) + count(customer_id) + count(country) + count(is_return) + count(amount)
+         + count(*) AS filled,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM silver)) AS distinct_rows
+  FROM silver),
+s AS (
+  SELECT rows, CAST(11 AS INTEGER) AS columns,
+         CASE WHEN rows > 0 THEN 100.0 * filled / (rows * 11) END AS completeness_pct,
+         rows - distinct_rows AS duplicates,
+         CASE WHEN rows > 0 THEN 100.0 * distinct_rows / rows END AS uniqueness_pct
+  FROM t)
+SELECT *, (completeness_pct + uniqueness_pct) / 2 AS score,
+       CASE WHEN (completeness_pct + uniqueness_pct) / 2 IS NULL THEN NULL
+            WHEN (completeness_pct + uniqueness_pct) / 2 >= 95 THEN 'excellent'
+            WHEN (completeness_pct + uniqueness_pct) / 2 >= 90 THEN 'very good'
+            WHEN (completeness_pct + uniqueness_pct) / 2 >= 80 THEN 'good'
+            WHEN (completeness_pct + uniqueness_pct) / 2 >= 70 THEN 'fair' ELSE 'needs improvement' END AS grade
+FROM s
+""")
