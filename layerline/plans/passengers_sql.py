@@ -120,3 +120,13 @@ def _fare_adaptive_score_sql() -> str:
 
 
 ADAPTIVE_SCORE_SQL = _fare_adaptive_score_sql()
+
+TABLE_PROFILE_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM passenger_manifest) AS rows,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'passenger_manifest') AS INTEGER)
+         AS columns
+FROM information_schema.columns WHERE table_name = 'passenger_manifest'
+"""

@@ -60,6 +60,7 @@ CASES = [
     ("outcome_rate_by_sex", pq.run_outcome_rate_by_sex, psql.OUTCOME_RATE_BY_SEX_SQL, False),
     ("outcome_rate_by_age_band", pq.run_outcome_rate_by_age_band, psql.OUTCOME_RATE_BY_AGE_BAND_SQL, False),
     ("describe_numeric", pq.run_describe_numeric, psql.DESCRIBE_NUMERIC_SQL, False),
+    ("table_profile", pq.run_table_profile, psql.TABLE_PROFILE_SQL, False),
     ("passenger_quality_check", pq.run_passenger_quality_check, psql.PASSENGER_QUALITY_CHECK_SQL, False),
     ("fare_quartile_bins", pq.run_fare_quartile_bins, psql.FARE_QUARTILE_BINS_SQL, False),
     ("age_equal_width_bins", pq.run_age_equal_width_bins, psql.AGE_EQUAL_WIDTH_BINS_SQL, False),
