@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm import exact_dedup, mixing, quality_rules, secrets
+from layerline.llm import (
+    byte_pairs, exact_dedup, languages, mixing, quality_classifier, quality_rules, repeated_passages, secrets, similar_texts,
+)
 from layerline.sources.files import read_table
 
 
@@ -35,3 +37,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(
         "doc_id", *[of_kind(i).alias(f"n_{r.kind}") for i, r in enumerate(secrets.BASE_RULES)],
         F.sha2(secrets.span_text(base), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return similar_texts.similar_classes(read_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages of over 50 words that other documents have too."""
+    return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's languages."""
+    return quality_classifier.classify_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of the ids and of the decoded bytes of every document."""
+    return byte_pairs.round_trip(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return languages.identify(read_table(spark, data_dir, "documents"))

@@ -48,3 +48,38 @@ def secrets(text):
     found += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
     kinds = ("assign", "access", "hex")
     return ",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in sorted(found)), Counter(k for _, k, _ in found)
+
+
+def shingle_sets(rows):
+    """Distinct word sequences -> (doc_ids, five-word shingles)."""
+    texts = defaultdict(list)
+    for doc_id, text in rows:
+        texts[tuple(WORD.findall(text or ""))].append(doc_id)
+    return {w: (ids, {w[i:i + 5] for i in range(max(1, len(w) - 4))}) for w, ids in texts.items()}
+
+
+def similar(rows, threshold=0.8):
+    """doc_id -> (class_id, n_links, n_copies) from all pairs of distinct texts."""
+    sets = shingle_sets(rows)
+    holders, common = defaultdict(list), Counter()
+    for words, (_, shingles) in sets.items():
+        for s in shingles:
+            holders[s].append(words)
+    for together in holders.values():
+        common.update((a, b) for i, a in enumerate(together) for b in together[i + 1:])
+    root, links = {w: w for w in sets}, Counter()
+
+    def find(w):
+        while root[w] != w:
+            w = root[w]
+        return w
+
+    for (a, b), n in common.items():
+        if n >= threshold * (len(sets[a][1]) + len(sets[b][1]) - n):
+            links[a] += 1
+            links[b] += 1
+            root[find(a)] = find(b)
+    class_id = {}
+    for w, (ids, _) in sets.items():
+        class_id[find(w)] = min(class_id.get(find(w), min(ids)), *ids)
+    return {i: (class_id[find(w)], links[w], len(ids)) for w, (ids, _) in sets.items() for i in ids}
