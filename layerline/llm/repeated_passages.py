@@ -73,9 +73,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, sure_words: int = 12
     chunks = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_chunk, CHUNKS)
     repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                 .where("first_doc < last_doc").select("digest", "first_doc"))
-    found = chunks.join(repeated, "digest").drop("digest").distinct()
-    run = F.col("no") - F.row_number().over(Window.partitionBy("doc_id").orderBy("no"))
-    passages = found.withColumn("run", run).groupBy("doc_id", "run").agg(
+    in_doc = Window.partitionBy("doc_id").orderBy("no")
+    found = chunks.join(repeated, "digest").drop("digest").select(
+        "*", (F.col("no") - F.dense_rank().over(in_doc)).alias("run"), F.lag("no").over(in_doc).alias("last_no"))
+    # A repeated row brings its chunks again.
+    passages = found.where(~F.col("last_no").eqNullSafe(F.col("no"))).groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("words").alias("words"),
         F.max_by("words_before", -F.col("no")).alias("before"), F.max_by("words_after", "no").alias("after"),
         F.min("first_doc").alias("first_doc"), F.max("first_doc").alias("last_first"))
