@@ -87,7 +87,7 @@ def deal_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("low").alias("shard"), F.explode("quotas").alias("q")).select("q.source_no", "shard", "q.quota")
 
 
-def mix(docs: DataFrame, shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, shard_words: int = 2_000_000, seed: int = 17) -> DataFrame:
     """Decide how often, and in which shards, the mix takes each document.
 
     Returns doc_id, size (words), source_size, target and shards (array of shard numbers, one
