@@ -36,3 +36,8 @@ def weekday_number(c: Column | str) -> Column:
 def weekday_name(c: Column | str, names: Sequence[str] = WEEKDAY_NAMES) -> Column:
     """The weekday's name, Sunday first."""
     return F.element_at(F.array(*[F.lit(n) for n in names]), F.dayofweek(_col(c)))
+
+
+def weekday_of(number: Column | str, names: Sequence[str] = WEEKDAY_NAMES) -> Column:
+    """The name of a weekday number of ``weekday_number``."""
+    return F.element_at(F.array(*[F.lit(n) for n in names]), _col(number) + F.lit(1))

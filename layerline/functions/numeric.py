@@ -20,10 +20,12 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
 
 
 def round_half_away(c: Column | str, places: int = 2) -> Column:
-    """Round a double half away from zero on the scaled value: 0.125 gives 0.13."""
-    scale = float(10**places)
-    x = _col(c).cast("double")
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    """Round half away from zero by the digits a double prints: 1.005 gives 1.01, -1.005 gives -1.01.
+
+    Spark rounds doubles through their decimal form, so money that is exact to its last digit
+    is not pulled down by the binary fraction behind it.
+    """
+    return F.round(_col(c).cast("double"), places)
 
 
 def ratio(a: Column | str, b: Column | str, percent: bool = False, absolute: bool = False) -> Column:

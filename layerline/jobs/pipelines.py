@@ -11,7 +11,7 @@ from layerline.plans import passenger_pipeline as pp
 from layerline.plans import sales_pipeline as sp
 from layerline.plans.lake import Lake
 from layerline.session import lake_root
-from layerline.sources.files import table_path
+from layerline.sources.files import parquet_scan, parquet_sink, table_path
 from layerline.sources.tables import table_row_counts, validate_load
 
 
@@ -65,6 +65,39 @@ def run_passenger_bronze_load(spark: SparkSession, data_dir: str,
     return pp.load_passenger_bronze(spark, raw, lake(spark), table_path(data_dir, "passenger_manifest"), run_ts)
 
 
+def run_passenger_silver_clean(spark: SparkSession, data_dir: str,
+                               run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the manifest, then clean it into the silver table; returns silver read back."""
+    run_passenger_bronze_load(spark, data_dir, run_ts)
+    return pp.clean_passenger_silver(spark, lake(spark))
+
+
+def run_passenger_gold_features(spark: SparkSession, data_dir: str,
+                                run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write silver, then the gold table with bands and family features; returns gold read back."""
+    run_passenger_silver_clean(spark, data_dir, run_ts)
+    return pp.derive_passenger_gold(spark, lake(spark))
+
+
+def run_port_profile(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the port profile as a file of the gold folder; returns it read back."""
+    from layerline.plans.passengers import port_profile
+
+    profile = port_profile(run_passenger_gold_features(spark, data_dir, run_ts))
+    parquet_sink(profile, lake(spark).table("gold", "port_profile"))
+    return parquet_scan(spark, lake(spark).table("gold", "port_profile"), profile.schema)
+
+
+def run_return_metrics(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the returns mart, also when it is empty; returns it read back."""
+    from layerline.jobs.common import silver
+    from layerline.plans.sales import return_metrics
+
+    mart = return_metrics(silver(spark, data_dir, run_ts))
+    parquet_sink(mart, lake(spark).table("gold", "return_metrics"))
+    return parquet_scan(spark, lake(spark).table("gold", "return_metrics"), mart.schema)
+
+
 def run_passenger_publish(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Clean, derive, aggregate and publish the passenger tables; returns their counts."""
     run_passenger_bronze_load(spark, data_dir, run_ts)

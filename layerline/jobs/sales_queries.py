@@ -36,7 +36,7 @@ def run_return_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: last purchase, distinct invoices, net spend and whole days since the last purchase."""
-    return customers(spark, data_dir)
+    return sales.customer_metrics(silver(spark, data_dir))
 
 
 def run_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def run_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest net spend, with frequency and recency."""
-    return sales_reports.top_customers(run_customer_rfm(spark, data_dir))
+    return sales_reports.top_customers(run_customer_metrics(spark, data_dir))
 
 
 def run_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,21 @@ def run_latest_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.latest_daily_metrics(run_daily_metrics(spark, data_dir))
 
 
+def run_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's customers who bought again within 90 days."""
+    return sales_reports.repeat_purchase_rate(silver(spark, data_dir))
+
+
+def run_basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices per bucket of line count and unit count."""
+    return sales_reports.basket_size_distribution(silver(spark, data_dir))
+
+
+def run_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last day of each unit price of each stock code."""
+    return sales_reports.price_history(silver(spark, data_dir))
+
+
 def run_country_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, net revenue and customers per country and month."""
     return sales_reports.country_monthly_metrics(silver(spark, data_dir))
@@ -182,7 +197,7 @@ def run_approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch deciles of customer net spend (exact minimum and maximum)."""
-    return approx.approx_quantiles(customers(spark, data_dir), "monetary", [i / 10 for i in range(11)])
+    return approx.approx_quantiles(run_customer_metrics(spark, data_dir), "monetary", [i / 10 for i in range(11)])
 
 
 def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

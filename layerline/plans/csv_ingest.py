@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerline.operators.quality import EmptyInputError, require_rows
 from layerline.plans.lake import Lake, log, observed_count, with_count
-from layerline.sources.csv_lines import parse_export_lines
+from layerline.sources.csv_lines import check_export_lines, parse_export_lines, split_checked_lines
 from layerline.sources.files import parquet_scan, parquet_sink
 
 
 def ingest_sales_csv(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
     """Parse export lines; writes valid rows and quarantined lines; returns the valid rows.
 
-    Fails when there is no line at all, or no line that is data (only blank or header
-    lines).
+    Lines are parsed once, into a staged table. Without any data line (only blank or header
+    lines, or none) it fails and leaves the earlier tables as they are.
     """
     require_rows(lines, "sales csv ingest")
-    valid, quarantined, skipped = parse_export_lines(lines)
+    parquet_sink(check_export_lines(lines), lake.table("work", "sales_csv_checked"))
+    checked = parquet_scan(spark, lake.table("work", "sales_csv_checked"))
+    if checked.where("NOT skipped").isEmpty():
+        raise EmptyInputError("sales csv ingest: no data line found")
+    valid, quarantined, _ = split_checked_lines(checked)
     q_counted, q_obs = with_count(quarantined, "csv_quarantine")
     parquet_sink(q_counted, lake.table("quarantine", "sales_csv_lines"))
     v_counted, v_obs = with_count(valid, "csv_valid")
     parquet_sink(v_counted, lake.table("bronze", "sales_csv"))
-    n_valid, n_quarantined = observed_count(v_obs), observed_count(q_obs)
-    log.info("sales csv ingest: %d valid, %d quarantined", n_valid, n_quarantined)
-    if n_valid + n_quarantined == 0:
-        raise EmptyInputError("sales csv ingest: no data line found")
+    log.info("sales csv ingest: %d valid, %d quarantined", observed_count(v_obs), observed_count(q_obs))
     return parquet_scan(spark, lake.table("bronze", "sales_csv"))
 
 

@@ -28,6 +28,16 @@ class Lake:
         return join_path(self.root, "_stages", stage)
 
 
+def input_key(raw: DataFrame, source: str, run_ts) -> str:
+    """Names a run by its source, run time and the paths, sizes and times of its input files."""
+    files = raw.inputFiles()
+    if not files:
+        return f"{source}@{run_ts.isoformat()}"
+    listed = raw.sparkSession.read.format("binaryFile").load(files)
+    digest = listed.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first().h
+    return f"{source}@{run_ts.isoformat()}#{digest}"
+
+
 _MARKER_SCHEMA = "stage string, run_key string"
 
 

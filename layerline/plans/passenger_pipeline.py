@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layerline.operators import quality
 from layerline.operators.quality import require_rows
 from layerline.plans import passengers as p
-from layerline.plans.lake import Lake, clear_stage, log, mark_stage, observed_count, stage_done, with_count
+from layerline.plans.lake import Lake, clear_stage, input_key, log, mark_stage, observed_count, stage_done, with_count
 from layerline.schemas import CLASS_SEX_PROFILE_DDL, OUTCOME_SUMMARY_DDL, PASSENGERS_TABLE_DDL
 from layerline.sources.files import parquet_scan, parquet_sink
 from layerline.sources.tables import create_table, overwrite_table, table_row_counts, validate_load
@@ -32,13 +32,13 @@ def run_key(source: str, run_ts: _dt.datetime) -> str:
 
 
 def load_passenger_bronze(spark: SparkSession, raw: DataFrame, lake: Lake, source: str,
-                          run_ts: _dt.datetime) -> DataFrame:
+                          run_ts: _dt.datetime, key: str | None = None) -> DataFrame:
     require_rows(raw, "passenger bronze load")
     clear_stage(spark, lake, "passenger_bronze")
     counted, obs = with_count(p.bronze_passengers(raw, source, run_ts), "passenger_bronze")
     parquet_sink(counted, lake.table("bronze", "passengers"))
     log.info("passenger bronze: %d rows written", observed_count(obs))
-    mark_stage(spark, lake, "passenger_bronze", run_key(source, run_ts))
+    mark_stage(spark, lake, "passenger_bronze", key or run_key(source, run_ts))
     return parquet_scan(spark, lake.table("bronze", "passengers"))
 
 
@@ -89,17 +89,21 @@ def validate_passengers(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def run_passenger_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source: str,
                            run_ts: _dt.datetime, resume: bool = True) -> DataFrame:
-    """Full refresh; returns the class and sex summary read from the published table."""
-    key = run_key(source, run_ts)
-    published = all(spark.catalog.tableExists(t) for t in PUBLISHED_PASSENGER_TABLES)
-    if not (resume and published and stage_done(spark, lake, "passenger_published", key)):
+    """Full refresh; returns the class and sex summary read from the published table.
+
+    With ``resume``, a run stopped after landing the same input files for the same run time
+    does not land them again. All later steps are redone, as each is short.
+    """
+    key = input_key(raw, source, run_ts)
+    if not resume or stage_done(spark, lake, "passenger_published", key) or not stage_done(
+            spark, lake, "passenger_bronze", key):
         clear_stage(spark, lake, "passenger_published")
-        load_passenger_bronze(spark, raw, lake, source, run_ts)
-        profile_passengers(spark, lake)
-        clean_passenger_silver(spark, lake)
-        derive_passenger_gold(spark, lake)
-        aggregate_passengers(spark, lake)
-        publish_passengers(spark, lake)
-        validate_passengers(spark, lake)
-        mark_stage(spark, lake, "passenger_published", key)
+        load_passenger_bronze(spark, raw, lake, source, run_ts, key)
+    profile_passengers(spark, lake)
+    clean_passenger_silver(spark, lake)
+    derive_passenger_gold(spark, lake)
+    aggregate_passengers(spark, lake)
+    publish_passengers(spark, lake)
+    validate_passengers(spark, lake)
+    mark_stage(spark, lake, "passenger_published", key)
     return p.class_sex_summary(spark.table("passengers"))

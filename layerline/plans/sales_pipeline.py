@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerline.operators.quality import require_rows
 from layerline.plans import sales
-from layerline.plans.lake import Lake, clear_stage, log, mark_stage, observed_count, stage_done, with_count
+from layerline.plans.lake import Lake, clear_stage, input_key, log, mark_stage, observed_count, stage_done, with_count
 from layerline.sources.files import parquet_scan, parquet_sink
 from layerline.sources.tables import replace_table, table_row_counts
 
@@ -47,18 +47,21 @@ def run_key(source: str, run_ts: _dt.datetime) -> str:
 
 
 def load_sales_bronze(spark: SparkSession, raw: DataFrame, lake: Lake, source: str,
-                      run_ts: _dt.datetime) -> DataFrame:
+                      run_ts: _dt.datetime, key: str | None = None) -> DataFrame:
     """Land raw lines in bronze with lineage; returns the table read back."""
     require_rows(raw, "sales bronze load")
+    clear_stage(spark, lake, "sales_publish")
     clear_stage(spark, lake, "sales_bronze")
     counted, obs = with_count(sales.bronze_sales(raw, source, run_ts), "sales_bronze")
     parquet_sink(counted, lake.table("bronze", "sales"))
-    log.info("sales bronze: %d rows written", observed_count(obs))
-    mark_stage(spark, lake, "sales_bronze", run_key(source, run_ts))
-    return parquet_scan(spark, lake.table("bronze", "sales"))
+    stored = parquet_scan(spark, lake.table("bronze", "sales"))
+    log.info("sales bronze: %d rows written, %d read back", observed_count(obs), stored.count())
+    mark_stage(spark, lake, "sales_bronze", key or run_key(source, run_ts))
+    return stored
 
 
-def clean_sales_silver(spark: SparkSession, lake: Lake, run_ts: _dt.datetime, source: str = "") -> DataFrame:
+def clean_sales_silver(spark: SparkSession, lake: Lake, run_ts: _dt.datetime, source: str = "",
+                       key: str | None = None) -> DataFrame:
     """Bronze to silver; records the before, after-dedup and after-filter row counts."""
     bronze = require_rows(parquet_scan(spark, lake.table("bronze", "sales")), "sales silver clean")
     clear_stage(spark, lake, "sales_silver")
@@ -71,7 +74,7 @@ def clean_sales_silver(spark: SparkSession, lake: Lake, run_ts: _dt.datetime, so
     log.info("sales silver: %d raw, %d after dedup, %d clean rows", *counts)
     spark.createDataFrame([counts], "raw_rows bigint, after_dedup bigint, silver_rows bigint").coalesce(1).write.mode(
         "overwrite").parquet(lake.table("audit", "sales_silver"))
-    mark_stage(spark, lake, "sales_silver", run_key(source, run_ts))
+    mark_stage(spark, lake, "sales_silver", key or run_key(source, run_ts))
     return parquet_scan(spark, lake.table("silver", "sales"))
 
 
@@ -115,24 +118,20 @@ def run_sales_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source:
                        run_ts: _dt.datetime, resume: bool = True) -> DataFrame:
     """Full refresh: bronze, silver, gold and publish; returns the published counts.
 
-    With ``resume`` a stage already finished for the same source and run time is not
-    redone; a stage after a redone stage is always redone.
+    With ``resume``, a run that was stopped continues after its last finished stage if the
+    run time and the input's files are the same. A finished run starts over.
     """
-    key = run_key(source, run_ts)
-    redo = not resume
+    key = input_key(raw, source, run_ts)
+    redo = not resume or stage_done(spark, lake, "sales_publish", key)
     if redo or not stage_done(spark, lake, "sales_bronze", key):
-        load_sales_bronze(spark, raw, lake, source, run_ts)
+        load_sales_bronze(spark, raw, lake, source, run_ts, key)
         redo = True
     if redo or not stage_done(spark, lake, "sales_silver", key):
-        clean_sales_silver(spark, lake, run_ts, source)
+        clean_sales_silver(spark, lake, run_ts, source, key)
         redo = True
     if redo or not stage_done(spark, lake, "sales_gold", key):
         refresh_sales_gold(spark, lake, key)
-        redo = True
-    published = all(spark.catalog.tableExists(t) for t in PUBLISHED_SALES_TABLES)
-    if redo or not published or not stage_done(spark, lake, "sales_publish", key):
-        return publish_sales(spark, lake, key)
-    return table_row_counts(spark, PUBLISHED_SALES_TABLES)
+    return publish_sales(spark, lake, key)
 
 
 def expected_sales_tables(raw: DataFrame, run_ts: _dt.datetime, source: str) -> dict[str, DataFrame]:

@@ -6,10 +6,10 @@ two places; rankings sort on the rounded value and break ties on the grain's key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerline.functions.labels import threshold_label, weekday_name, weekday_number
+from layerline.functions.labels import threshold_label, weekday_number, weekday_of
 from layerline.functions.numeric import round_half_away
 from layerline.functions.timestamps import calendar_day, parse_timestamp, year_month
 from layerline.operators.aggregates import exact_sum_as_double
@@ -58,8 +58,8 @@ def monthly_sales(monthly_metrics: DataFrame) -> DataFrame:
     ).orderBy("year_month")
 
 
-def top_customers(customer_rfm: DataFrame, k: int = 10) -> DataFrame:
-    rounded = customer_rfm.select("customer_id", round_half_away("monetary").alias("monetary"), "frequency",
+def top_customers(customer_metrics: DataFrame, k: int = 10) -> DataFrame:
+    rounded = customer_metrics.select("customer_id", round_half_away("monetary").alias("monetary"), "frequency",
                                   "recency_days")
     return top_k(rounded, F.col("monetary"), k, ["customer_id"])
 
@@ -114,11 +114,10 @@ def weekday_sales(sales: DataFrame) -> DataFrame:
     """Distinct invoices and revenue per weekday without returns, Sunday (0) first."""
     kept = sales.where(~F.col("is_return") & F.col("invoice_ts").isNotNull())
     out = kept.groupBy(weekday_number("invoice_ts").alias("weekday_no")).agg(
-        F.min(weekday_name("invoice_ts")).alias("weekday"),
         F.count_distinct("invoice_no").alias("orders"),
         F.sum("amount").cast("double").alias("revenue"),
     )
-    return out.select("weekday_no", "weekday", "orders", round_half_away("revenue").alias("revenue")).orderBy(
+    return out.select("weekday_no", weekday_of("weekday_no").alias("weekday"), "orders", round_half_away("revenue").alias("revenue")).orderBy(
         "weekday_no")
 
 
@@ -258,3 +257,48 @@ def resent_line_report(raw: DataFrame) -> DataFrame:
     return lines.join(firsts, "source_file", "left").select(
         "source_file", "lines", (F.col("lines") - F.coalesce(F.col("firsts"), F.lit(0))).alias("repeated_lines"))
 
+
+
+# Smallest value of each bucket; the last is open-ended.
+LINE_BUCKETS = (1, 2, 6, 11, 21, 51, 101)
+UNIT_BUCKETS = (0, 10, 50, 100, 500, 1000, 5000, 10000)
+
+
+def repeat_purchase_rate(sales: DataFrame, days: int = 90) -> DataFrame:
+    """Per month, customers with a purchase and those who bought again within ``days``.
+
+    A purchase is an invoice of a customer, at the time of its first line, returns aside. It
+    counts from the customer's first purchase of the month; one at the very same time is none.
+    The anonymous customer 0 counts as one customer. The next purchase is the second one of the
+    month or the first one of the next month with any, so no customer's purchases are paired up.
+    """
+    kept = sales.where(~F.col("is_return") & F.col("invoice_ts").isNotNull())
+    times = kept.groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("at")).select(
+        "customer_id", F.trunc("at", "month").alias("month"), "at")
+    key = ["customer_id", "month"]
+    firsts = times.groupBy(*key).agg(F.min("at").alias("first"))
+    seconds = times.join(firsts, key).where(F.col("at") > F.col("first")).groupBy(*key).agg(F.min("at").alias("second"))
+    next_month = F.lead("first").over(Window.partitionBy("customer_id").orderBy("month"))
+    following = firsts.withColumn("next_month", next_month).join(seconds, key, "left")
+    again = F.coalesce("second", "next_month") <= F.col("first") + F.expr(f"INTERVAL {days * 24} HOURS")
+    out = following.groupBy(F.date_format("month", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(again).alias("repeat_customers"))
+    return out.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Invoices per bucket of line count and of summed units, returns aside."""
+    def bucket(c, bounds):
+        return F.array_max(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bounds]), lambda b: b <= F.col(c)))
+
+    baskets = sales.where(~F.col("is_return")).groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    return baskets.groupBy(bucket("lines", LINE_BUCKETS).alias("lines_from"), bucket("units", UNIT_BUCKETS).alias("units_from")).agg(
+        F.count(F.lit(1)).alias("invoices"))
+
+
+def price_history(sales: DataFrame) -> DataFrame:
+    """First and last day on which each stock code was sold at each unit price, returns aside."""
+    sold = sales.where(~F.col("is_return") & F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull())
+    return sold.groupBy("stock_code", "unit_price").agg(
+        F.to_date(F.min("invoice_ts")).alias("first_day"), F.to_date(F.max("invoice_ts")).alias("last_day"))

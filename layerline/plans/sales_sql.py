@@ -36,7 +36,7 @@ def _on_silver(body: str) -> str:
 
 def _ha(x: str) -> str:
     """Round half away from zero to two places."""
-    return f"(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+    return f"CAST(round(CAST({x} AS DECIMAL(38, 7)), 2) AS DOUBLE)"
 
 
 def _he(x: str) -> str:
@@ -420,3 +420,35 @@ SELECT *, (completeness_pct + uniqueness_pct) / 2 AS score,
             WHEN (completeness_pct + uniqueness_pct) / 2 >= 70 THEN 'fair' ELSE 'needs improvement' END AS grade
 FROM s
 """)
+
+
+REPEAT_PURCHASE_RATE_SQL = _on_silver("""
+WITH purchases AS (
+  SELECT customer_id, invoice_no, min(invoice_ts) AS at FROM silver
+  WHERE NOT is_return AND invoice_ts IS NOT NULL GROUP BY ALL
+), firsts AS (
+  SELECT customer_id, strftime(at, '%Y-%m') AS year_month, min(at) AS first FROM purchases GROUP BY ALL
+), flagged AS (
+  SELECT year_month, EXISTS (SELECT 1 FROM purchases p WHERE p.customer_id = f.customer_id AND p.at > f.first
+                             AND p.at <= f.first + INTERVAL 2160 HOUR) AS again FROM firsts f
+)
+SELECT year_month, count(*) AS customers, count(*) FILTER (again) AS repeat_customers,
+       count(*) FILTER (again) / count(*) AS repeat_rate FROM flagged GROUP BY 1
+""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = _on_silver("""
+WITH baskets AS (
+  SELECT invoice_no, count(*) AS lines, coalesce(sum(quantity), 0) AS units FROM silver WHERE NOT is_return GROUP BY 1
+)
+SELECT CASE WHEN lines >= 101 THEN 101 WHEN lines >= 51 THEN 51 WHEN lines >= 21 THEN 21 WHEN lines >= 11 THEN 11
+            WHEN lines >= 6 THEN 6 WHEN lines >= 2 THEN 2 ELSE 1 END AS lines_from,
+       CASE WHEN units >= 10000 THEN 10000 WHEN units >= 5000 THEN 5000 WHEN units >= 1000 THEN 1000
+            WHEN units >= 500 THEN 500 WHEN units >= 100 THEN 100 WHEN units >= 50 THEN 50 WHEN units >= 10 THEN 10
+            ELSE 0 END AS units_from, count(*) AS invoices
+FROM baskets GROUP BY ALL
+""")
+
+PRICE_HISTORY_SQL = _on_silver("""
+SELECT stock_code, unit_price, CAST(min(invoice_ts) AS DATE) AS first_day, CAST(max(invoice_ts) AS DATE) AS last_day
+FROM silver WHERE NOT is_return AND stock_code IS NOT NULL AND invoice_ts IS NOT NULL GROUP BY ALL
+""")

@@ -61,8 +61,8 @@ def _read(spark: SparkSession, store: DailyStore, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, store: DailyStore, name: str, cols: list[str]) -> None:
-    # Clustering by the first partition column gives each partition one file per merge.
-    df.repartition(F.col(cols[0])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(
+    # Gathers a month's rows in one file, or in several of a good size when there are many.
+    df.hint("rebalance", F.col(cols[0])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(
         store.table(name))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def upsert_daily_metrics(spark: SparkSession, raw: DataFrame, store: DailyStore,
     todo = [b for b in wanted if b not in done]
     for start in range(0, len(todo), max(1, batches_per_merge)):
         group = todo[start:start + max(1, batches_per_merge)]
-        merge_id = group[0]
+        # An id of its own for every attempt: what a stopped attempt left behind stays invisible.
+        merge_id = uuid.uuid4().int >> 66
         apply_merge(spark, batches_of(raw, group), store, merge_id)
         mark_finished(spark, store, group, merge_id)
         log.info("daily upsert: landing dates %d..%d merged", group[0], group[-1])

@@ -50,6 +50,9 @@ CASES = [
     ("uniqueness_report", sq.run_uniqueness_report, ssql.UNIQUENESS_REPORT_SQL, False),
     ("numeric_summary", sq.run_numeric_summary, ssql.NUMERIC_SUMMARY_SQL, False),
     ("raw_quality_score", sq.run_raw_quality_score, ssql.RAW_QUALITY_SCORE_SQL, False),
+    ("repeat_purchase_rate", sq.run_repeat_purchase_rate, ssql.REPEAT_PURCHASE_RATE_SQL, False),
+    ("basket_size_distribution", sq.run_basket_size_distribution, ssql.BASKET_SIZE_DISTRIBUTION_SQL, False),
+    ("price_history", sq.run_price_history, ssql.PRICE_HISTORY_SQL, False),
     ("sales_quality_report", sq.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
     ("passenger_silver_clean", pq.run_passenger_silver_clean, psql.PASSENGER_SILVER_SQL, False),
     ("passenger_gold_features", pq.run_passenger_gold_features, psql.PASSENGER_GOLD_SQL, False),
