@@ -17,16 +17,6 @@ def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.gold_passengers(silver(spark, data_dir))
 
 
-def run_passenger_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest without identifiers, with imputed age and port, rows with nulls dropped."""
-    return silver(spark, data_dir)
-
-
-def run_passenger_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean passengers with age and fare bands, family size and travelling-alone flag."""
-    return gold(spark, data_dir)
-
-
 def run_passenger_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate in percent, survivors and non-survivors as (metric, value)."""
     return p.passenger_outcome_summary(gold(spark, data_dir))
@@ -37,11 +27,6 @@ def run_class_sex_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.class_sex_profile(gold(spark, data_dir))
 
 
-def run_port_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per embarkation port: survival rate (fraction), count, mean fare."""
-    return p.port_profile(gold(spark, data_dir))
-
-
 def run_outcome_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate in percent and count per ticket class."""
     return p.outcome_rate_by_key(gold(spark, data_dir), "pclass")
@@ -67,11 +52,6 @@ def run_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_profile(passenger_manifest(spark, data_dir))
 
 
-def run_passenger_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest columns holding nulls, with counts and percentages."""
-    return quality.missing_values(passenger_manifest(spark, data_dir))
-
-
 def run_fare_quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's fare quartile at exact quantile edges (repeated edges dropped)."""
     return p.fare_quartile_bins(passenger_manifest(spark, data_dir))

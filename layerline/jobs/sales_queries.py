@@ -237,8 +237,3 @@ def run_raw_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, uniqueness, score and grade of the raw invoice lines."""
     return quality.quality_score(invoice_lines(spark, data_dir)).select(
         "completeness_pct", "uniqueness_pct", "score", "grade")
-
-
-def run_sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, completeness, duplicates, uniqueness, score and grade of silver."""
-    return quality.quality_score(silver(spark, data_dir))

@@ -424,13 +424,13 @@ FROM s
 
 REPEAT_PURCHASE_RATE_SQL = _on_silver("""
 WITH purchases AS (
-  SELECT customer_id, invoice_no, min(invoice_ts) AS at FROM silver
+  SELECT customer_id, invoice_no, min(invoice_ts) AS bought FROM silver
   WHERE NOT is_return AND invoice_ts IS NOT NULL GROUP BY ALL
 ), firsts AS (
-  SELECT customer_id, strftime(at, '%Y-%m') AS year_month, min(at) AS first FROM purchases GROUP BY ALL
+  SELECT customer_id, strftime(bought, '%Y-%m') AS year_month, min(bought) AS first FROM purchases GROUP BY ALL
 ), flagged AS (
-  SELECT year_month, EXISTS (SELECT 1 FROM purchases p WHERE p.customer_id = f.customer_id AND p.at > f.first
-                             AND p.at <= f.first + INTERVAL 2160 HOUR) AS again FROM firsts f
+  SELECT year_month, EXISTS (SELECT 1 FROM purchases p WHERE p.customer_id = f.customer_id AND p.bought > f.first
+                             AND p.bought <= f.first + INTERVAL 2160 HOUR) AS again FROM firsts f
 )
 SELECT year_month, count(*) AS customers, count(*) FILTER (again) AS repeat_customers,
        count(*) FILTER (again) / count(*) AS repeat_rate FROM flagged GROUP BY 1

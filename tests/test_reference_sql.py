@@ -5,6 +5,7 @@ import os
 import pytest
 
 from layerline.jobs import passenger_queries as pq
+from layerline.jobs import pipelines as pl
 from layerline.jobs import sales_queries as sq
 from layerline.plans import passengers_sql as psql
 from layerline.plans import sales_sql as ssql
@@ -15,7 +16,7 @@ CASES = [
     ("monthly_metrics", sq.run_monthly_metrics, ssql.MONTHLY_METRICS_SQL, False),
     ("country_metrics", sq.run_country_metrics, ssql.COUNTRY_METRICS_SQL, False),
     ("product_metrics", sq.run_product_metrics, ssql.PRODUCT_METRICS_SQL, False),
-    ("return_metrics", sq.run_return_metrics, ssql.RETURN_METRICS_SQL, False),
+    ("return_metrics", pl.run_return_metrics, ssql.RETURN_METRICS_SQL, False),
     ("customer_metrics", sq.run_customer_metrics, ssql.CUSTOMER_METRICS_SQL, False),
     ("customer_rfm", sq.run_customer_rfm, ssql.CUSTOMER_RFM_SQL, False),
     ("adaptive_score", pq.run_adaptive_score, psql.ADAPTIVE_SCORE_SQL, False),
@@ -53,18 +54,18 @@ CASES = [
     ("repeat_purchase_rate", sq.run_repeat_purchase_rate, ssql.REPEAT_PURCHASE_RATE_SQL, False),
     ("basket_size_distribution", sq.run_basket_size_distribution, ssql.BASKET_SIZE_DISTRIBUTION_SQL, False),
     ("price_history", sq.run_price_history, ssql.PRICE_HISTORY_SQL, False),
-    ("sales_quality_report", sq.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
-    ("passenger_silver_clean", pq.run_passenger_silver_clean, psql.PASSENGER_SILVER_SQL, False),
-    ("passenger_gold_features", pq.run_passenger_gold_features, psql.PASSENGER_GOLD_SQL, False),
+    ("sales_quality_report", pl.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
+    ("passenger_silver_clean", pl.run_passenger_silver_clean, psql.PASSENGER_SILVER_SQL, False),
+    ("passenger_gold_features", pl.run_passenger_gold_features, psql.PASSENGER_GOLD_SQL, False),
     ("passenger_outcome_summary", pq.run_passenger_outcome_summary, psql.PASSENGER_OUTCOME_SUMMARY_SQL, False),
     ("class_sex_profile", pq.run_class_sex_profile, psql.CLASS_SEX_PROFILE_SQL, False),
-    ("port_profile", pq.run_port_profile, psql.PORT_PROFILE_SQL, False),
+    ("port_profile", pl.run_port_profile, psql.PORT_PROFILE_SQL, False),
     ("outcome_rate_by_class", pq.run_outcome_rate_by_class, psql.OUTCOME_RATE_BY_CLASS_SQL, False),
     ("outcome_rate_by_sex", pq.run_outcome_rate_by_sex, psql.OUTCOME_RATE_BY_SEX_SQL, False),
     ("outcome_rate_by_age_band", pq.run_outcome_rate_by_age_band, psql.OUTCOME_RATE_BY_AGE_BAND_SQL, False),
     ("describe_numeric", pq.run_describe_numeric, psql.DESCRIBE_NUMERIC_SQL, False),
     ("table_profile", pq.run_table_profile, psql.TABLE_PROFILE_SQL, False),
-    ("passenger_quality_check", pq.run_passenger_quality_check, psql.PASSENGER_QUALITY_CHECK_SQL, False),
+    ("passenger_quality_check", pl.run_passenger_quality_check, psql.PASSENGER_QUALITY_CHECK_SQL, False),
     ("fare_quartile_bins", pq.run_fare_quartile_bins, psql.FARE_QUARTILE_BINS_SQL, False),
     ("age_equal_width_bins", pq.run_age_equal_width_bins, psql.AGE_EQUAL_WIDTH_BINS_SQL, False),
 ]
