@@ -28,7 +28,8 @@ from layerline.llm.batches import small_batches
 # The split pattern published with the vocabulary; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = float("inf")
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
+REMEMBERED_PAIRS = 150_000
 REMEMBERED_LENGTH = 64
 
 
@@ -67,7 +68,7 @@ class BytePairCodec:
         for token in self.ids:
             self.automaton.add_word(token, len(token))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=500_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=REMEMBERED_PAIRS)(self._compatible)
         self.halves = lru_cache(maxsize=None)(self._halves)  # one entry per token of the vocabulary
         self.split = regex.compile(PATTERN).findall
         self.pieces = _Pieces(self)
