@@ -140,12 +140,12 @@ def run_sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_sales_csv(spark, lines, lake(spark))
 
 
-def run_daily_metrics_upsert(spark: SparkSession, data_dir: str, batches_per_merge: int = 92) -> DataFrame:
+def run_daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the invoice lines into a stored daily mart, one landing date per batch.
 
     The store lives under the shared folder, keyed by the input table, so a rerun or a
-    restart continues from the last finished batch. A backlog is merged
-    ``batches_per_merge`` landing dates at a time (same final mart as one by one).
+    restart continues from the last finished batch. A backlog is merged in one pass that
+    keeps the mart as of each landing date.
     """
     import hashlib
 
@@ -155,8 +155,8 @@ def run_daily_metrics_upsert(spark: SparkSession, data_dir: str, batches_per_mer
     raw = invoice_lines(spark, data_dir)
     source = table_path(data_dir, "invoice_lines")
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    store = DailyStore(lake(spark).table("daily_upsert", key))
-    return upsert_daily_metrics(spark, raw, store, batches_per_merge=batches_per_merge)
+    store = DailyStore(lake(spark).table("daily_changes", key))
+    return upsert_daily_metrics(spark, raw, store)
 
 
 def run_csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.functions.numeric import round_half_even
@@ -35,12 +35,12 @@ def bronze_sales(raw: DataFrame, source: str, run_ts: _dt.datetime | None = None
     return add_lineage(raw, "ingested_at", run_ts=run_ts, source=source)
 
 
-def parse_lines(bronze: DataFrame) -> DataFrame:
-    """The business columns with ``invoice_ts`` parsed from ``invoice_date`` (bad text: null)."""
+def parse_lines(bronze: DataFrame, *more: Column) -> DataFrame:
+    """The business columns with ``invoice_ts`` parsed from ``invoice_date`` (bad text: null), and ``more``."""
     return bronze.select(
         "invoice_no", "stock_code", "description", "quantity",
         parse_timestamp("invoice_date").alias("invoice_ts"),
-        "unit_price", "customer_id", "country",
+        "unit_price", "customer_id", "country", *more,
     )
 
 
@@ -49,10 +49,11 @@ def deduplicate_lines(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(list(DEDUP_COLUMNS))
 
 
-def clean_lines(distinct_lines: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+def clean_lines(distinct_lines: DataFrame, run_ts: _dt.datetime | None = None, *keep: str) -> DataFrame:
     """Fill, normalize, drop bad prices, flag returns, compute amounts, stamp the run.
 
-    Rows that become identical through filling or normalizing are kept.
+    Rows that become identical through filling or normalizing are kept. The columns ``keep``
+    are passed on as they are.
     """
     filled = distinct_lines.select(
         "invoice_no",
@@ -63,12 +64,13 @@ def clean_lines(distinct_lines: DataFrame, run_ts: _dt.datetime | None = None) -
         "unit_price",
         F.coalesce(F.col("customer_id"), F.lit(ANONYMOUS_CUSTOMER).cast("bigint")).alias("customer_id"),
         strip_space("country").alias("country"),
+        *keep,
     )
     priced = filter_valid_price(filled)
     flagged = priced.withColumn("is_return", return_flag("quantity"))
     amounted = line_amount(flagged)
     stamped = add_lineage(amounted, "processed_at", run_ts=run_ts)
-    return stamped.select(*SALES_COLUMNS)
+    return stamped.select(*SALES_COLUMNS, *keep)
 
 
 def silver_sales(bronze: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:

@@ -1,24 +1,27 @@
-"""A day-partitioned store that keeps the daily sales mart current, merge by merge.
+"""A store that keeps the daily sales mart current, and knows it as of every landing date.
 
-The mart's distinct counts are not additive, so the store keeps, per day, what they
-are counted over - never the lines themselves:
+The mart's distinct counts are not additive, but first appearances are: an invoice or a
+customer counts for a day from the landing date of its first clean line on. So a merge finds,
+for any number of landing dates at once, when each line, invoice and customer first landed,
+and stores what each landing date changes:
 
 * ``seen``      - a 128-bit key of every distinct parsed line landed so far. Equal
   lines share their invoice time, hence their month, so a merge looks up only the
   partitions of the months it brings, however late a copy arrives.
-* ``state``     - per day, the distinct invoice numbers and customer ids of the clean
-  lines (one row each) and each merge's exact net revenue (additive), in one table.
-* ``daily``     - the mart itself; a merge rewrites only the months it touches.
-
-Tables are partitioned by invoice month (a merge of one landing date touches the
-month or two its late lines belong to) and by merge id, and written with dynamic
-partition overwrite, so running a merge again replaces exactly what it wrote: a
-re-run is a no-op and a failed merge can be retried. Rows of merges not recorded as finished are
-ignored by later merges, so a stop at any point loses and repeats nothing.
+* ``members``   - the invoices and customers of every day (one row each), with the landing
+  date that brought them first.
+* ``changes``   - per day and landing date, the orders, customers and revenue it adds. The
+  mart of a day is the sum of its changes, so other days stay untouched.
+
+Tables are written with dynamic partition overwrite under the id of their merge, so running a
+merge again replaces exactly what it wrote: a re-run is a no-op and a failed merge can be
+retried. Rows of merges not recorded as finished are ignored, so a stop at any point loses and
+repeats nothing, and readers see a merge whole or not at all.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +42,13 @@ class DailyStore:
 
 _SCHEMAS = {
     "seen": "k1 bigint, k2 bigint, day date, month string, merge_id bigint",
-    "state": "invoice_no string, customer_id bigint, revenue decimal(38,3), day date, month string, merge_id bigint",
-    "daily": "orders bigint, revenue double, customers bigint, avg_ticket double, day date, month string",
+    "members": "invoice_no string, customer_id bigint, landed_on date, day date, month string, merge_id bigint",
+    "changes": "day date, landed_on date, orders bigint, customers bigint, revenue decimal(38,3), merge_id bigint",
     "progress": "batch_id bigint, merge_id bigint",
 }
 
 
-_PARTITIONS = {"seen": ["month", "merge_id"], "state": ["month", "merge_id"], "daily": ["month"],
+_PARTITIONS = {"seen": ["month", "merge_id"], "members": ["month", "merge_id"], "changes": ["merge_id"],
                "progress": ["merge_id"]}
 
 
@@ -60,10 +63,11 @@ def _read(spark: SparkSession, store: DailyStore, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(store.table(name))
 
 
-def _write(df: DataFrame, store: DailyStore, name: str, cols: list[str]) -> None:
+def _write(df: DataFrame, store: DailyStore, name: str) -> None:
+    cols = _PARTITIONS[name]
     # Gathers a month's rows in one file, or in several of a good size when there are many.
-    df.hint("rebalance", F.col(cols[0])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(
-        store.table(name))
+    (df.hint("rebalance", F.col(cols[0])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(store.table(name)))
 
 
 def line_key(cols: list[str]) -> tuple[Column, Column]:
@@ -84,68 +88,64 @@ def _visible(spark: SparkSession, store: DailyStore, name: str, merge_id: int) -
     return rows.join(finished_merges(spark, store), "merge_id", "left_semi")
 
 
+def _of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows of the given months, or without one.
+
+    Months are at most one row per calendar month: broadcasting them lets the scan prune to
+    their partitions.
+    """
+    return rows.join(F.broadcast(months), "month", "left_semi").unionByName(rows.where(F.col("month").isNull()))
+
+
 def keyed_lines(raw_lines: DataFrame) -> DataFrame:
-    """Distinct parsed lines with their day and 128-bit key."""
-    parsed = sales.deduplicate_lines(sales.parse_lines(raw_lines))
+    """Distinct parsed lines with the date they first landed, their day and their 128-bit key."""
+    parsed = sales.parse_lines(raw_lines, F.to_date("landed_at").alias("landed_on"))
+    first = parsed.groupBy(*sales.DEDUP_COLUMNS).agg(F.min("landed_on").alias("landed_on"))
     k1, k2 = line_key(list(sales.DEDUP_COLUMNS))
-    return parsed.withColumns({"day": F.to_date("invoice_ts"), "month": F.date_format("invoice_ts", "yyyy-MM"),
-                               "k1": k1, "k2": k2})
+    return first.withColumns({"day": F.to_date("invoice_ts"), "month": F.date_format("invoice_ts", "yyyy-MM"),
+                              "k1": k1, "k2": k2})
 
 
 def fresh_lines(spark: SparkSession, keyed: DataFrame, store: DailyStore, merge_id: int) -> DataFrame:
     """Keyed lines that no finished merge has brought before."""
     months = keyed.select("month").where(F.col("month").isNotNull()).distinct()
-    seen = _visible(spark, store, "seen", merge_id)
-    # The touched months are at most one row per calendar month: broadcasting them lets
-    # the scan of ``seen`` prune to those partitions.
-    seen = seen.join(F.broadcast(months), "month", "left_semi").unionByName(seen.where(F.col("month").isNull()))
+    seen = _of_months(_visible(spark, store, "seen", merge_id), months)
     cond = [keyed["k1"] == seen["k1"], keyed["k2"] == seen["k2"], keyed["day"].eqNullSafe(seen["day"])]
     return keyed.join(seen, cond, "left_anti").withColumn("merge_id", F.lit(merge_id).cast("bigint"))
 
 
 def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, merge_id: int) -> None:
-    """Merge raw invoice lines into the store under ``merge_id`` (idempotent).
+    """Merge raw invoice lines of any landing dates into the store under ``merge_id`` (idempotent).
 
-    The merge's new lines are kept (memory, spilling to disk) while both the line keys
-    and the day state are written from them; they are one merge's lines, not the history.
+    The merge's new lines are kept (memory, spilling to disk) while their keys, members and
+    changes are written from them; they are one merge's lines, not the history.
     """
     from pyspark import StorageLevel
 
     fresh = fresh_lines(spark, keyed_lines(raw_lines), store, merge_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(fresh.select("k1", "k2", "day", "month", "merge_id"), store, "seen", ["month", "merge_id"])
-        clean = sales.clean_lines(fresh.drop("k1", "k2", "day", "month", "merge_id")).where(
-            F.col("invoice_ts").isNotNull())
-        clean = clean.withColumns({"day": F.to_date("invoice_ts"), "month": F.date_format("invoice_ts", "yyyy-MM"),
-                                   "merge_id": F.lit(merge_id).cast("bigint")})
-        none_s = F.lit(None).cast("string")
-        none_l = F.lit(None).cast("bigint")
-        none_d = F.lit(None).cast("decimal(38,3)")
-        keys = ["day", "month", "merge_id"]
-        invoices = clean.select("invoice_no", none_l.alias("customer_id"), none_d.alias("revenue"), *keys).distinct()
-        customers = clean.select(none_s.alias("invoice_no"), "customer_id", none_d.alias("revenue"), *keys).distinct()
-        revenue = clean.groupBy(*keys).agg(F.sum("amount").cast("decimal(38,3)").alias("revenue")).select(
-            none_s.alias("invoice_no"), none_l.alias("customer_id"), "revenue", *keys)
-        _write(invoices.unionByName(customers).unionByName(revenue), store, "state", ["month", "merge_id"])
+        _write(fresh.select("k1", "k2", "day", "month", "merge_id"), store, "seen")
+        clean = sales.clean_lines(fresh, None, "landed_on", "day", "month", "merge_id").where(F.col("day").isNotNull())
+        _write(new_members(spark, clean, store, merge_id), store, "members")
+        revenue = clean.groupBy("day", "landed_on", "merge_id").agg(F.sum("amount").cast("decimal(38,3)").alias("revenue"))
+        # Members are read back, so that they are counted as they were stored.
+        counts = _read(spark, store, "members").where(F.col("merge_id") == F.lit(merge_id)).groupBy(
+            "day", "landed_on", "merge_id").agg(F.count("invoice_no").alias("orders"), F.count("customer_id").alias("customers"))
+        _write(revenue.unionByName(counts, allowMissingColumns=True), store, "changes")
     finally:
         fresh.unpersist()
-    refresh_months(spark, store, merge_id)
 
 
-def refresh_months(spark: SparkSession, store: DailyStore, merge_id: int) -> None:
-    """Recompute the mart rows of the months merge ``merge_id`` touched."""
-    rows = _read(spark, store, "state")
-    current = rows.where(F.col("merge_id") == F.lit(merge_id))
-    visible = rows.join(finished_merges(spark, store), "merge_id", "left_semi").where(
-        F.col("merge_id") != F.lit(merge_id)).unionByName(current)
-    touched = current.select("month").distinct()
-    mart = visible.join(F.broadcast(touched), "month", "left_semi").groupBy("day", "month").agg(
-        F.count_distinct("invoice_no").alias("orders"),
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    mart = mart.withColumn("avg_ticket", round_half_even(F.try_divide(F.col("revenue"), F.col("orders")), 2))
-    _write(mart.select("orders", "revenue", "customers", "avg_ticket", "day", "month"), store, "daily", ["month"])
+def new_members(spark: SparkSession, clean: DataFrame, store: DailyStore, merge_id: int) -> DataFrame:
+    """Invoices and customers that a day has not had before, with the date they first landed."""
+    member = ["invoice_no", "customer_id", "day"]
+
+    def first_landed(name: str) -> DataFrame:
+        return clean.groupBy(name, "day", "month", "merge_id").agg(F.min("landed_on").alias("landed_on"))
+
+    found = first_landed("invoice_no").unionByName(first_landed("customer_id"), allowMissingColumns=True)
+    known = _of_months(_visible(spark, store, "members", merge_id), clean.select("month").distinct())
+    return found.join(known, [found[c].eqNullSafe(known[c]) for c in member], "left_anti")
 
 
 def mark_finished(spark: SparkSession, store: DailyStore, batch_ids: list[int], merge_id: int) -> None:
@@ -158,5 +158,16 @@ def finished_batches(spark: SparkSession, store: DailyStore) -> set[int]:
     return {r.batch_id for r in _read(spark, store, "progress").select("batch_id").collect()}
 
 
-def read_daily_mart(spark: SparkSession, store: DailyStore) -> DataFrame:
-    return _read(spark, store, "daily").select("day", "orders", "revenue", "customers", "avg_ticket")
+def read_daily_mart(spark: SparkSession, store: DailyStore, as_of: _dt.date | None = None) -> DataFrame:
+    """The daily mart over all merged lines, or over those landed up to the date ``as_of``.
+
+    An earlier mart is exact if landing dates were merged oldest first, one or many at a time.
+    """
+    changes = _read(spark, store, "changes").join(F.broadcast(finished_merges(spark, store)), "merge_id", "left_semi")
+    if as_of is not None:
+        changes = changes.where(F.col("landed_on") <= F.lit(as_of))
+    mart = changes.groupBy("day").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.sum("customers").alias("customers"))
+    ticket = round_half_even(F.try_divide(F.col("revenue"), F.col("orders")), 2)
+    return mart.withColumn("avg_ticket", ticket).select("day", "orders", "revenue", "customers", "avg_ticket")

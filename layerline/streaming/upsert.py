@@ -1,4 +1,4 @@
-"""Batch upsert of the daily mart: one batch per landing date, oldest first."""
+"""Batch upsert of the daily mart: one batch per landing date, a backlog of them in one pass."""
 
 from __future__ import annotations
 
@@ -35,23 +35,21 @@ def batches_of(raw: DataFrame, batch_ids: list[int], landed_col: str = "landed_a
 
 
 def upsert_daily_metrics(spark: SparkSession, raw: DataFrame, store: DailyStore,
-                         batch_ids: list[int] | None = None, batches_per_merge: int = 1) -> DataFrame:
-    """Merge each landing date's lines into the stored daily mart, oldest first.
+                         batch_ids: list[int] | None = None) -> DataFrame:
+    """Merge the lines of all landing dates not merged yet into the stored daily mart.
 
-    Finished batches are skipped, so a restart continues after the last finished
-    batch, and re-running a batch leaves the mart unchanged. A backlog can be merged
-    ``batches_per_merge`` consecutive dates at a time: the mart after a merge equals
-    the mart after applying its dates one by one, oldest first. Returns the mart.
+    Finished batches are skipped, so a restart continues after the last finished batch, and
+    re-running a batch leaves the mart unchanged. A backlog of many dates takes one pass; the
+    mart as of each of them stays readable (``read_daily_mart``). Returns the mart.
     """
     ensure_store(spark, store)
     wanted = batch_ids if batch_ids is not None else landing_batches(raw)
     done = finished_batches(spark, store)
-    todo = [b for b in wanted if b not in done]
-    for start in range(0, len(todo), max(1, batches_per_merge)):
-        group = todo[start:start + max(1, batches_per_merge)]
+    todo = sorted(b for b in set(wanted) if b not in done)
+    if todo:
         # An id of its own for every attempt: what a stopped attempt left behind stays invisible.
         merge_id = uuid.uuid4().int >> 66
-        apply_merge(spark, batches_of(raw, group), store, merge_id)
-        mark_finished(spark, store, group, merge_id)
-        log.info("daily upsert: landing dates %d..%d merged", group[0], group[-1])
+        apply_merge(spark, batches_of(raw, todo), store, merge_id)
+        mark_finished(spark, store, todo, merge_id)
+        log.info("daily upsert: landing dates %d..%d merged", todo[0], todo[-1])
     return read_daily_mart(spark, store)

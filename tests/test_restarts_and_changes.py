@@ -43,19 +43,20 @@ def test_stopped_merge_loses_nothing(spark, monkeypatch):
     raw = _lines(spark, ("1", "A", 1, "1/1/2023 8:00", "2.5", 1, 1), ("2", "A", 2, "1/2/2023 8:00", "2.5", 2, 2),
                  ("3", "B", 3, "1/3/2023 8:00", "1.5", 1, 3), ("1", "A", 1, "1/1/2023 8:00", "2.5", 1, 3))
     expected = _rows(sales.daily_metrics(sales.silver_sales(raw)))
-    for stop_at in ("seen", "state", "daily"):
+    for stop_at in ("seen", "members", "changes"):
         store = daily_store.DailyStore(tempfile.mkdtemp(prefix="run-"))
         write = daily_store._write
 
-        def stopping(df, at, name, cols):
-            write(df, at, name, cols)
+        def stopping(df, at, name):
+            write(df, at, name)
             if name == stop_at:
                 raise KeyboardInterrupt(name)
 
         monkeypatch.setattr(daily_store, "_write", stopping)
         with pytest.raises(KeyboardInterrupt):
-            upsert.upsert_daily_metrics(spark, raw, store, batches_per_merge=3)
+            upsert.upsert_daily_metrics(spark, raw, store)
         monkeypatch.setattr(daily_store, "_write", write)
+        upsert.upsert_daily_metrics(spark, raw, store, batch_ids=[20230101])  # goes on with another batch size
         assert _rows(upsert.upsert_daily_metrics(spark, raw, store)) == expected
 
 

@@ -1,6 +1,9 @@
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from layerline.plans import sales
 from layerline.sources.files import read_table
 from layerline.streaming.daily_store import DailyStore, apply_merge, read_daily_mart
@@ -11,25 +14,24 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_upsert_matches_daily_metrics_and_reruns_are_no_ops(spark, data_root):
-    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines")
-    expected = rows(sales.daily_metrics(sales.silver_sales(raw)))
+def test_upsert_matches_daily_metrics_as_of_every_landing_date(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines").cache()
+    expected = lambda landed: rows(sales.daily_metrics(sales.silver_sales(landed)))
     batches = landing_batches(raw)
-    store = DailyStore(tempfile.mkdtemp(prefix="run-"))
     half = len(batches) // 2
-    # First half one landing date at a time, then a stop.
-    upsert_daily_metrics(spark, raw, store, batch_ids=batches[:half][:6])
-    upsert_daily_metrics(spark, raw, store, batch_ids=batches[:half], batches_per_merge=50)
-    partial = rows(read_daily_mart(spark, store))
-    landed = raw.where(raw.landed_at < read_table(spark, os.path.join(data_root, "sf0.001"),
-                                                  "invoice_lines").select("landed_at").where(
-        "date_format(landed_at, 'yyyyMMdd') >= '%d'" % batches[half]).agg({"landed_at": "min"}).first()[0])
-    assert partial == rows(sales.daily_metrics(sales.silver_sales(landed)))
-    # Restart: finished batches are skipped, the rest merged.
-    final = rows(upsert_daily_metrics(spark, raw, store, batches_per_merge=100))
-    assert final == expected
+    store = DailyStore(tempfile.mkdtemp(prefix="run-"))
+    # Two landing dates one at a time, a backlog up to the middle, then a restart with the rest.
+    upsert_daily_metrics(spark, raw, store, batch_ids=batches[:1])
+    upsert_daily_metrics(spark, raw, store, batch_ids=batches[:2])
+    upsert_daily_metrics(spark, raw, store, batch_ids=batches[:half])
+    assert rows(read_daily_mart(spark, store)) == expected(batches_of(raw, batches[:half]))
+    assert rows(upsert_daily_metrics(spark, raw, store)) == expected(raw)
+    for at in (0, 1, 7, half - 1, half, half + 40, len(batches) - 2):
+        day = dt.datetime.strptime(str(batches[at]), "%Y%m%d").date()
+        landed = raw.where(F.to_date("landed_at") <= F.lit(day))
+        assert rows(read_daily_mart(spark, store, as_of=day)) == expected(landed)
     # Re-running a finished batch changes nothing, whether skipped or applied again.
-    again = rows(upsert_daily_metrics(spark, raw, store, batch_ids=batches[:3]))
-    assert again == expected
+    assert rows(upsert_daily_metrics(spark, raw, store, batch_ids=batches[:3])) == expected(raw)
     apply_merge(spark, batches_of(raw, [batches[0]]), store, batches[0])
-    assert rows(read_daily_mart(spark, store)) == expected
+    assert rows(read_daily_mart(spark, store)) == expected(raw)
+    raw.unpersist()
