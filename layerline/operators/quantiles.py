@@ -1,12 +1,11 @@
 """Exact quantiles with linear interpolation, computed without a single-task merge.
 
 Spark's exact ``percentile`` merges a map of every distinct value into one task,
-which grows with the data. Here an approximate sketch (``percentile_approx``, whose
-rank error is bounded by ``n / accuracy``) brackets each wanted order statistic;
-one counting pass then finds how many values lie below each bracket, and only the
-values inside a bracket - about ``8 n / accuracy`` of them per fraction - are sorted
-to read off the exact order statistics. Inputs of at most ``4 accuracy`` values skip
-the sketch and sort them all.
+which grows with the data. Here KLL sketches bracket each wanted order statistic: every
+task sketches its values, groups of tasks merge theirs side by side, and only one sketch a
+group is left for the last merge. One counting pass then finds how many values lie below
+each bracket, and only the values inside a bracket are sorted to read off the exact order
+statistics. A sketch of few values holds them all, so its brackets are single values.
 
 Interpolation follows the usual definition: for fraction ``f`` over ``n`` values,
 position ``r = f (n - 1)``; the result is ``v[floor r] + (r - floor r) (v[ceil r] - v[floor r])``.
@@ -19,7 +18,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+from layerline.session import materialize
+
+DEFAULT_ACCURACY = 32_768
+MERGE_GROUPS = 256
+GRID = 4096  # brackets end at multiples of 1 / GRID of all values
+
+
+def _margin(accuracy: int) -> float:
+    """Half the width of a bracket as a share of all values.
+
+    Four times the published 99 % rank error of a KLL sketch, ten standard deviations.
+    """
+    return 4 * 2.296 / accuracy ** 0.9723
 
 
 def exact_quantiles(
@@ -32,31 +43,31 @@ def exact_quantiles(
     """Quantiles of ``value_col``: ``n`` (non-null values) and ``quantiles`` (aligned with ``fractions``).
 
     Without ``by`` the result is one row. With ``by`` it is one row per group, for a
-    few groups such as the columns of an unpivoted table: the per-group sketches are
-    broadcast. Nulls are ignored; a group with no values gets null quantiles.
+    few groups such as the columns of an unpivoted table: the per-group brackets are
+    broadcast. Nulls and NaN are ignored; a group with no values gets null quantiles.
+    ``accuracy`` is the size parameter of the sketches (8 to 65,535): larger ones leave fewer
+    values to sort.
     """
     fr = [float(f) for f in fractions]
     m = len(fr)
-    margin = 4.0 / accuracy
-    small = 4 * accuracy
-    lows = [max(0.0, f - margin) for f in fr]
-    highs = [min(1.0, f + margin) for f in fr]
+    margin = _margin(accuracy)
+    position = [F.lit(f) * (F.col("n") - 1) for f in fr]
+    lows = [F.greatest(F.lit(0), F.floor((F.floor(r) / F.col("n") - margin) * GRID)) for r in position]
+    highs = [F.least(F.lit(GRID), F.ceil(((F.ceil(r) + 1) / F.col("n") + margin) * GRID)) for r in position]
+    ranks = F.split(F.lit(",".join(str(i / GRID) for i in range(GRID + 1))), ",").cast("array<double>")
 
     group = F.col(by) if by is not None else F.lit(0)
-    base = df.select(group.alias("g"), F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    probes = F.array(*[F.lit(p) for p in lows + highs])
-    sketch = base.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", probes, accuracy).alias("probe"),
-    ).select(
-        "g",
-        "n",
-        F.when(F.col("n") > small, F.slice("probe", 1, m))
-        .otherwise(F.array_repeat(F.lit(float("-inf")), m))
-        .alias("lo"),
-        F.when(F.col("n") > small, F.slice("probe", m + 1, m))
-        .otherwise(F.array_repeat(F.lit(float("inf")), m))
-        .alias("hi"),
+    base = df.select(group.alias("g"), F.col(value_col).cast("double").alias("x")).where(
+        F.col("x").isNotNull() & ~F.isnan("x"))
+    size = F.lit(accuracy)
+    # Sketches draw at random, so all later steps must see the brackets of one and the same run.
+    sketch = materialize(
+        base.withColumn("part", F.spark_partition_id() % MERGE_GROUPS).groupBy("g", "part")
+        .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("x", size).alias("sketch"))
+        .groupBy("g").agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .select("g", "n", F.kll_sketch_get_quantile_double("sketch", ranks).alias("grid"))
+        .select("g", "n", *[F.array(*[F.get("grid", i.cast("int")) for i in ends]).alias(name)
+                            for name, ends in (("lo", lows), ("hi", highs))])
     )
     tagged = base.join(F.broadcast(sketch), "g")
 

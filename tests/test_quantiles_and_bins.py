@@ -3,6 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from layerline.operators.binning import adaptive_score, equal_width_bins, fixed_bins, quantile_bins
 from layerline.operators.quantiles import exact_quantiles
 from layerline.plans.passengers import AGE_EDGES, AGE_LABELS, FARE_EDGES, FARE_LABELS
@@ -35,6 +37,13 @@ def test_exact_quantiles_sketch_path_is_exact(spark):
     assert got == pytest.approx([float(np.quantile(values, f)) for f in FRACTIONS])
 
 
+def test_exact_quantiles_agree_whatever_the_sketch_draws(spark):
+    df = spark.range(0, 100_000, 1, 8).select((F.xxhash64("id") / 1e12).alias("x"))
+    expected = [float(q) for q in np.quantile([r.x for r in df.collect()], FRACTIONS)]
+    for _ in range(3):
+        assert exact_quantiles(df, "x", FRACTIONS, accuracy=1000).first().quantiles == pytest.approx(expected)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60))
 def test_exact_quantiles_property(spark, values):
