@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerline.jobs.common import customers, invoice_lines, silver
 from layerline.operators import approx, quality
-from layerline.plans import sales, sales_reports
+from layerline.plans import sales, sales_reports, shopping_patterns
 
 
 def run_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,21 @@ def run_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.price_history(silver(spark, data_dir))
 
 
+def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share at least 0.1 % of invoices, with support, confidence and lift."""
+    return shopping_patterns.products_bought_together(silver(spark, data_dir))
+
+
+def run_return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return line with the purchase it most likely goes back to."""
+    return shopping_patterns.return_origins(silver(spark, data_dir))
+
+
+def run_next_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to buy in the latest 90 days, foretold from the time before."""
+    return shopping_patterns.next_purchase_scores(silver(spark, data_dir))
+
+
 def run_country_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, net revenue and customers per country and month."""
     return sales_reports.country_monthly_metrics(silver(spark, data_dir))

@@ -452,3 +452,28 @@ PRICE_HISTORY_SQL = _on_silver("""
 SELECT stock_code, unit_price, CAST(min(invoice_ts) AS DATE) AS first_day, CAST(max(invoice_ts) AS DATE) AS last_day
 FROM silver WHERE NOT is_return AND stock_code IS NOT NULL AND invoice_ts IS NOT NULL GROUP BY ALL
 """)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _on_silver("""
+WITH baskets AS (SELECT DISTINCT invoice_no, stock_code FROM silver WHERE NOT is_return AND stock_code IS NOT NULL),
+totals AS (SELECT count(DISTINCT invoice_no) AS n FROM baskets),
+codes AS (SELECT stock_code, count(*) AS k FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*) AS invoices
+  FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code GROUP BY ALL
+)
+SELECT code_a, code_b, invoices, invoices / n AS support, invoices / a.k AS confidence_ab, invoices / b.k AS confidence_ba,
+       (invoices / n) / ((a.k / n) * (b.k / n)) AS lift
+FROM pairs CROSS JOIN totals JOIN codes a ON a.stock_code = code_a JOIN codes b ON b.stock_code = code_b
+WHERE 1000 * invoices >= n
+""")
+
+RETURN_ORIGINS_SQL = _on_silver("""
+WITH sold AS (
+  SELECT customer_id, stock_code, invoice_ts, max(invoice_no) AS invoice_no FROM silver
+  WHERE NOT is_return AND quantity > 0 AND customer_id <> 0 GROUP BY ALL
+)
+SELECT r.invoice_no, r.stock_code, r.customer_id, r.quantity, r.invoice_ts AS return_ts, s.invoice_no AS sale_invoice_no,
+       s.invoice_ts AS sale_ts, CAST(floor(date_diff('second', s.invoice_ts, r.invoice_ts) / 86400) AS BIGINT) AS days_kept
+FROM (SELECT * FROM silver WHERE is_return) r
+ASOF LEFT JOIN sold s ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.invoice_ts > s.invoice_ts
+""")
