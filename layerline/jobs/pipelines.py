@@ -140,6 +140,18 @@ def run_sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_sales_csv(spark, lines, lake(spark))
 
 
+def run_sales_csv_full_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS,
+                               source: str | None = None) -> DataFrame:
+    """The partner's export lines to published tables of the database ``partner_sales``, with a quarantine."""
+    from layerline.schemas import SALES_CSV_LINES
+    from layerline.session import configure
+
+    path = table_path(data_dir, "sales_csv_lines")
+    lines = parquet_scan(configure(spark), path, schema=SALES_CSV_LINES)
+    return sp.run_sales_pipeline_from_exports(spark, lines, Lake(lake_root(spark, "partner_lake")), source or path, run_ts,
+                                              "partner_sales")
+
+
 def run_daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the invoice lines into a stored daily mart, one landing date per batch.
 

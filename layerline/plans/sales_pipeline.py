@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerline.operators.quality import require_rows
 from layerline.plans import sales
+from layerline.plans.csv_ingest import ingest_sales_csv, quarantined_lines
 from layerline.plans.lake import Lake, clear_stage, input_key, log, mark_stage, observed_count, stage_done, with_count
 from layerline.sources.files import parquet_scan, parquet_sink
 from layerline.sources.tables import replace_table, table_row_counts
@@ -99,8 +101,11 @@ def refresh_sales_gold(spark: SparkSession, lake: Lake, run_key_value: str = "")
     return spark.createDataFrame(written, "mart string, rows bigint")
 
 
-def publish_sales(spark: SparkSession, lake: Lake, run_key_value: str = "") -> DataFrame:
-    """Publish the fact, six marts and two dimensions as tables; returns their read-back counts."""
+def publish_sales(spark: SparkSession, lake: Lake, run_key_value: str = "", database: str | None = None) -> DataFrame:
+    """Publish the fact, six marts and two dimensions as tables; returns their read-back counts.
+
+    The tables go to ``database``, made if absent, or to the current one.
+    """
     silver = require_rows(parquet_scan(spark, lake.table("silver", "sales")), "sales publish")
     clear_stage(spark, lake, "sales_publish")
     tables = {"sales": silver}
@@ -108,14 +113,17 @@ def publish_sales(spark: SparkSession, lake: Lake, run_key_value: str = "") -> D
         tables[name] = parquet_scan(spark, lake.table("gold", name))
     tables["dim_customer"] = sales.dim_customer(silver)
     tables["dim_product"] = sales.dim_product(silver)
-    for name in PUBLISHED_SALES_TABLES:
-        replace_table(tables[name], name, lake.table("published", name))
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = {name: f"{database}.{name}" if database else name for name in PUBLISHED_SALES_TABLES}
+    for name, full_name in names.items():
+        replace_table(tables[name], full_name, lake.table("published", name))
     mark_stage(spark, lake, "sales_publish", run_key_value)
-    return table_row_counts(spark, PUBLISHED_SALES_TABLES)
+    return table_row_counts(spark, list(names.values())).withColumn("table_name", F.substring_index("table_name", ".", -1))
 
 
 def run_sales_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source: str,
-                       run_ts: _dt.datetime, resume: bool = True) -> DataFrame:
+                       run_ts: _dt.datetime, resume: bool = True, database: str | None = None) -> DataFrame:
     """Full refresh: bronze, silver, gold and publish; returns the published counts.
 
     With ``resume``, a run that was stopped continues after its last finished stage if the
@@ -131,7 +139,21 @@ def run_sales_pipeline(spark: SparkSession, raw: DataFrame, lake: Lake, source:
         redo = True
     if redo or not stage_done(spark, lake, "sales_gold", key):
         refresh_sales_gold(spark, lake, key)
-    return publish_sales(spark, lake, key)
+    return publish_sales(spark, lake, key, database)
+
+
+def run_sales_pipeline_from_exports(spark: SparkSession, lines: DataFrame, lake: Lake, source: str,
+                                    run_ts: _dt.datetime, database: str) -> DataFrame:
+    """Full refresh from a partner's raw CSV export lines, published in a database of their own.
+
+    Lines that cannot be read go to quarantine. Returns the published counts and the number of
+    quarantined lines. Without a valid row it fails and the published tables stay. A stopped run
+    starts over and ends in the same tables.
+    """
+    valid = ingest_sales_csv(spark, lines, lake)
+    published = run_sales_pipeline(spark, valid, lake, source, run_ts, resume=False, database=database)
+    quarantine = quarantined_lines(spark, lake).agg(F.count(F.lit(1)).alias("rows"))
+    return published.unionByName(quarantine.select(F.lit("quarantine").alias("table_name"), "rows"))
 
 
 def expected_sales_tables(raw: DataFrame, run_ts: _dt.datetime, source: str) -> dict[str, DataFrame]:

@@ -13,18 +13,34 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    return described.where("col_name = 'Location'").first().data_type
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
-    """Drop, recreate and load a named table (Parquet), at ``location`` when given.
+    """Replace a named table (Parquet) and its schema.
 
-    An explicit location keeps the data in the shared folder the jobs use, so the
-    table survives the session that wrote it.
+    With a ``location``, the data lies there, in the shared folder the jobs use, so the table
+    survives the session that wrote it. Rows are then written to one of two folders in turn and
+    the table is switched to it at the end: readers see the earlier rows until the new ones are
+    complete, and a stopped write changes nothing.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if location is not None:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    if location is None:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        df.write.format("parquet").saveAsTable(name)
+        return
+    exists = spark.catalog.tableExists(name)
+    folder = f"{location.rstrip('/')}/{'b' if exists and _location(spark, name).rstrip('/').endswith('/a') else 'a'}"
+    df.write.mode("overwrite").parquet(folder)
+    columns = [(f.name, f.dataType) for f in df.schema.fields]
+    if exists and columns == [(f.name, f.dataType) for f in spark.table(name).schema.fields]:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
 
 
 def create_table(spark: SparkSession, name: str, schema: str | T.StructType, location: str | None = None) -> None:
