@@ -116,6 +116,7 @@ def adaptive_scores(
     df: DataFrame,
     specs: Sequence[tuple[str, Sequence[int], str]],
     accuracy: int = DEFAULT_ACCURACY,
+    by: str | None = None,
 ) -> DataFrame:
     """Adaptive quintile scores of several columns, as (column, labels, output) specs.
 
@@ -123,15 +124,18 @@ def adaptive_scores(
     ``adaptive_edges`` for the branch rule). A value gets label ``i`` when
     ``edge[i-1] < x <= edge[i]``; the minimum gets the first label; null gets null.
     The quantiles of all columns come from one plan over the columns unpivoted to
-    (name, value); their edges are pivoted into one row attached by broadcast.
+    (name, value); their edges are pivoted into one row attached by broadcast. With ``by``,
+    each of its values, of which there may be few (months, say), has edges of its own.
     """
     cols = [c for c, _, _ in specs]
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "__column", "__value")
-    q = exact_quantiles(long, "__value", _ADAPTIVE_FRACTIONS, accuracy, by="__column")
+    keys = [by] if by else []
+    long = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(keys, cols, "__column", "__value")
+    q = exact_quantiles(long.select(F.struct("__column", *keys).alias("__group"), "__value"), "__value",
+                        _ADAPTIVE_FRACTIONS, accuracy, by="__group")
     edges, n_labels = adaptive_edges(F.col("quantiles"))
-    per_column = q.select("__column", F.struct(edges.alias("edges"), n_labels.alias("n_labels")).alias("plan"))
-    one_row = per_column.agg(F.map_from_entries(F.collect_list(F.struct("__column", "plan"))).alias("__plans"))
-    out = df.crossJoin(F.broadcast(one_row))
+    per_column = q.select("__group.*", F.struct(edges.alias("edges"), n_labels.alias("n_labels")).alias("plan"))
+    plans = per_column.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__column", "plan"))).alias("__plans"))
+    out = df.join(F.broadcast(plans), by) if by else df.crossJoin(F.broadcast(plans))
     scored = {}
     for col, labels, out_col in specs:
         plan = F.col("__plans")[F.lit(col)]

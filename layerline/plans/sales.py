@@ -169,6 +169,17 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     )
 
 
+def rfm_scores(customers: DataFrame, by: str | None = None) -> DataFrame:
+    """Adds the three scores and ``rfm_score``, their total; with ``by``, each of its values is scored apart."""
+    scored = adaptive_scores(customers, [
+        ("recency_days", (5, 4, 3, 2, 1), "r_score"),
+        ("frequency", (1, 2, 3, 4, 5), "f_score"),
+        ("monetary", (1, 2, 3, 4, 5), "m_score"),
+    ], by=by)
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in ("f_score", "m_score")), F.coalesce(F.col("r_score"), F.lit(0)))
+    return scored.withColumn("rfm_score", total.cast("double"))
+
+
 def customer_rfm(customers: DataFrame) -> DataFrame:
     """Customer metrics plus recency, frequency and monetary scores and their total.
 
@@ -177,18 +188,9 @@ def customer_rfm(customers: DataFrame) -> DataFrame:
     in the total. ``customers`` is read once per score edge computation, so pass a
     stored or checkpointed table (see ``materialize``).
     """
-    scored = adaptive_scores(customers, [
-        ("recency_days", (5, 4, 3, 2, 1), "r_score"),
-        ("frequency", (1, 2, 3, 4, 5), "f_score"),
-        ("monetary", (1, 2, 3, 4, 5), "m_score"),
-    ])
-    total = (
-        F.coalesce(F.col("r_score"), F.lit(0)) + F.coalesce(F.col("f_score"), F.lit(0))
-        + F.coalesce(F.col("m_score"), F.lit(0))
-    ).cast("double")
-    return scored.select(
+    return rfm_scores(customers).select(
         "customer_id", "last_purchase", "frequency", "monetary", "recency_days",
-        "r_score", "f_score", "m_score", total.alias("rfm_score"),
+        "r_score", "f_score", "m_score", "rfm_score",
     )
 
 

@@ -477,3 +477,25 @@ SELECT r.invoice_no, r.stock_code, r.customer_id, r.quantity, r.invoice_ts AS re
 FROM (SELECT * FROM silver WHERE is_return) r
 ASOF LEFT JOIN sold s ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.invoice_ts > s.invoice_ts
 """)
+
+RFM_SEGMENT_MIGRATION_SQL = _on_silver(f"""
+WITH months AS (
+  SELECT strftime(invoice_ts, '%Y-%m') AS year_month, max(invoice_ts) AS latest FROM silver
+  WHERE invoice_ts IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT year_month, customer_id, floor(date_diff('second', max(invoice_ts), latest) / 86400) AS recency_days,
+         count(DISTINCT invoice_no) AS frequency, coalesce(CAST(sum(amount) AS DOUBLE), 0) AS monetary
+  FROM months JOIN silver ON strftime(invoice_ts, '%Y-%m') <= year_month GROUP BY year_month, latest, customer_id),
+q AS (SELECT year_month, {_quantile_list("recency_days")} AS r_q, {_quantile_list("frequency")} AS f_q,
+             {_quantile_list("monetary")} AS m_q FROM c GROUP BY 1),
+p AS (SELECT year_month, {_plan_columns("r")}, {_plan_columns("f")}, {_plan_columns("m")} FROM q),
+s AS (
+  SELECT c.year_month, customer_id,
+    coalesce({adaptive_score_sql("recency_days", "r_edges", "r_n", "[5, 4, 3, 2, 1]")}, 0)
+    + coalesce({adaptive_score_sql("frequency", "f_edges", "f_n", "[1, 2, 3, 4, 5]")}, 0)
+    + coalesce({adaptive_score_sql("monetary", "m_edges", "m_n", "[1, 2, 3, 4, 5]")}, 0) AS rfm_score
+  FROM c JOIN p ON c.year_month = p.year_month),
+g AS (SELECT year_month, customer_id, {_SEGMENT} AS to_segment FROM s),
+m AS (SELECT *, coalesce(lag(to_segment) OVER (PARTITION BY customer_id ORDER BY year_month), 'new') AS from_segment FROM g)
+SELECT year_month, from_segment, to_segment, count(*) AS customers FROM m GROUP BY ALL
+""")

@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerline.functions.timestamps import days_between
-from layerline.plans.sales import ANONYMOUS_CUSTOMER
+from layerline.functions.timestamps import days_between, year_month
+from layerline.plans.sales import ANONYMOUS_CUSTOMER, rfm_scores
+from layerline.plans.sales_reports import segment_of
 from layerline.session import materialize
 
 RECENT_DAYS = (30, 90, 180, 365)
@@ -117,3 +118,31 @@ def next_purchase_scores(sales: DataFrame, days: int = 90, learn_periods: int =
         return wanted.select("customer_id", F.lit(0.5 if share is None else share).alias("probability"))
     model = LogisticRegression(labelCol="bought", regParam=1e-4, maxIter=100).fit(known)
     return model.transform(wanted).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+
+
+def rfm_segment_migration(sales: DataFrame) -> DataFrame:
+    """Customers per month by their RFM segment at its end and at the end of the month before.
+
+    Every month scores all customers seen so far, from the lines up to its end. Months without
+    lines are left out; a customer's first month comes from the segment ``new``.
+
+    Each customer is reduced to one row per month before these are summed up, so no customer's
+    lines are gathered. The months are few, and only they are broadcast.
+    """
+    dated = sales.where(F.col("invoice_ts").isNotNull()).withColumn("year_month", year_month("invoice_ts"))
+    key = ["customer_id", "year_month"]
+    orders = dated.groupBy("customer_id", "invoice_no").agg(F.min("year_month").alias("year_month")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("orders"))
+    active = materialize(dated.groupBy(*key).agg(F.max("invoice_ts").alias("last"), F.sum("amount").alias("spent"))
+                         .join(orders, key, "left"))
+    months = active.groupBy("year_month").agg(F.max("last").alias("latest"))
+    since = active.groupBy("customer_id").agg(F.min("year_month").alias("first_month"))
+    all_months = since.join(F.broadcast(months), F.col("year_month") >= F.col("first_month")).join(active, key, "left")
+    in_order = Window.partitionBy("customer_id").orderBy("year_month")
+    customers = materialize(all_months.select(
+        *key, days_between(F.max("last").over(in_order), "latest").alias("recency_days"),
+        F.sum("orders").over(in_order).alias("frequency"),
+        F.coalesce(F.sum("spent").over(in_order).cast("double"), F.lit(0.0)).alias("monetary")))
+    segments = rfm_scores(customers, by="year_month").select(*key, segment_of().alias("to_segment"))
+    moved = segments.withColumn("from_segment", F.coalesce(F.lag("to_segment").over(in_order), F.lit("new")))
+    return moved.groupBy("year_month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

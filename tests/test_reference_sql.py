@@ -55,6 +55,7 @@ CASES = [
     ("basket_size_distribution", sq.run_basket_size_distribution, ssql.BASKET_SIZE_DISTRIBUTION_SQL, False),
     ("price_history", sq.run_price_history, ssql.PRICE_HISTORY_SQL, False),
     ("products_bought_together", sq.run_products_bought_together, ssql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("rfm_segment_migration", sq.run_rfm_segment_migration, ssql.RFM_SEGMENT_MIGRATION_SQL, False),
     ("return_origins", sq.run_return_origins, ssql.RETURN_ORIGINS_SQL, False),
     ("sales_quality_report", pl.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
     ("passenger_silver_clean", pl.run_passenger_silver_clean, psql.PASSENGER_SILVER_SQL, False),
