@@ -96,7 +96,7 @@ def _habits(visits: DataFrame, days: int, periods: int) -> DataFrame:
     ).where(F.col("last").isNotNull())
 
 
-def next_purchase_scores(sales: DataFrame, days: int = 90, learn_periods: int = 4) -> DataFrame:
+def next_purchase_scores(sales: DataFrame, days: int = 90, learn_periods: int = 2) -> DataFrame:
     """Probability that each customer buys in the latest ``days`` days, foretold from what came before.
 
     Learns from the ``learn_periods`` periods of that length before, each foretold from the time
