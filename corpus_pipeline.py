@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and prove by decoding that nothing is lost."""
-    return byte_pairs.round_trip(docs)
+    """Token ids of every text, with digests that prove by decoding that nothing is lost."""
+    return byte_pairs.encode_texts(docs)
 
 
 STAGES = [

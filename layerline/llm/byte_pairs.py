@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerline.llm.batches import small_batches
 
@@ -151,7 +152,10 @@ def codec(path: str) -> BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """(doc_id, ids): every whole text as little-endian unsigned 32-bit ids.
+    """Encode every whole text: doc_id, ids, n_tokens, ids_sha256, decoded_sha256.
+
+    ``ids`` are little-endian unsigned 32-bit integers. They are decoded again, so that
+    ``decoded_sha256`` equals the digest of the text if nothing is lost.
 
     ``ranks_path`` must be readable on every executor. A null text is an empty one and has no
     ids. Rows are encoded one by one, so repeated rows repeat; no rows give no rows.
@@ -162,30 +166,15 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [codec(path).encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            decoded = [hashlib.sha256(codec(path).decode(i)).hexdigest() for i in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                                             ["doc_id", "ids", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    encoded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary, decoded_sha256 string")
+    return encoded.select("doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Encode every text and decode its ids again: doc_id, n_tokens, ids_sha256, decoded_sha256.
-
-    Nulls and odd rows are treated as in ``encode_texts``.
-    """
-    small_batches(docs.sparkSession)
-    path = ranks_path or default_ranks()
-
-    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                ids = codec(path).encode(text.as_py() or "")
-                rows.append((len(ids) // 4, sha(ids), sha(codec(path).decode(ids))))
-            counts, coded, decoded = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        both, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    """What ``encode_texts`` returns without the ids: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    return encode_texts(docs, ranks_path).drop("ids")
