@@ -45,7 +45,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with passages of over 50 words that other documents have too."""
+    """Documents with passages of 50 words or more that other documents have too."""
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
 
 

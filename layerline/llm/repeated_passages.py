@@ -1,13 +1,15 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A gear rolling hash over the last bytes decides where a text is cut, so a passage is cut at the
-same places wherever it stands, and text inserted before it shifts nothing. Chunks are
-deduplicated by digest; neighbouring repeated chunks form the passages.
+A passage of ``min_words`` words is a window of hashes, one for each run of half as many words.
+Neighbouring windows with the same least hash form a chunk, so a text is cut at the same places
+wherever it stands, and text inserted before it shifts nothing. Windows that are equal have the
+same least hash, so only chunks whose least hash is in two documents can hold a passage. Where
+such chunks are equal everywhere, they are compared as a whole, else window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,74 +17,139 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.llm.batches import small_batches
-from layerline.llm.similar_texts import IS_SPACE, SLICE, run_hashes
-
-GEAR = np.random.default_rng(5).integers(0, 256, 256).astype(np.uint8)
-CUT_BELOW = 8  # of 256 hash values: a cut every 32 bytes on average
-CHUNKS = "doc_id bigint, no int, digest bigint, start int, size int, words int, words_before int, words_after int"
-
-
-def cut_places(data: np.ndarray) -> np.ndarray:
-    """Ends of chunks: where the gear hash of the last eight bytes is small."""
-    gear = GEAR[data]
-    for shift in (1, 2, 4):  # h = gear[i] + 2 gear[i-1] + 4 gear[i-2] + ...; eight bits remember eight bytes
-        gear[shift:] = gear[shift:] + (gear[:-shift] << np.uint8(shift))
-    cuts = np.flatnonzero(gear < CUT_BELOW) + 1
-    return np.unique(np.append(cuts, len(data)))
-
-
-def _chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns: list[list[np.ndarray]] = [[] for _ in range(8)]
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            whole, no, chars = np.frombuffer((text.as_py() or "").encode(), np.uint8), 0, 0
-            for at in range(0, len(whole), SLICE):
-                data = whole[at:at + SLICE]
-                ends = cut_places(data)
-                starts = np.append(0, ends[:-1])
-                begins_char = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                space = IS_SPACE[data]
-                begins_word = np.append(0, np.cumsum(~space & np.append(True, space[:-1])))
-                words = begins_word[ends] - begins_word[starts]
-                rows = (np.full(len(ends), doc_id), no + np.arange(len(ends)), run_hashes(data, starts, ends).view(np.int64),
-                        chars + begins_char[starts], begins_char[ends] - begins_char[starts], words,
-                        np.append(0, words[:-1]), np.append(words[1:], 0))
-                for column, values in zip(columns, rows):
-                    column.append(values)
-                no, chars = no + len(ends), chars + int(begins_char[-1])
-        if columns[0]:
-            kinds = [pa.int64(), pa.int32(), pa.int64()] + [pa.int32()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds)],
-                [c.split()[0] for c in CHUNKS.split(", ")])
-
-
-def repeated_passages(docs: DataFrame, min_words: int = 50, sure_words: int = 12) -> DataFrame:
-    """Documents with passages that other documents have too.
-
-    A passage is a run of chunks that each occur in two documents or more. Its true ends lie in
-    the chunks next to it, so it is reported if it can have ``min_words`` words with these and
-    has ``sure_words`` without them. Returns doc_id, passages (array of start and end in code
-    points, words, first_doc), repeated_chars and first_only: whether every passage appears here
-    first, by doc_id, so that removing it elsewhere leaves one.
-
-    Bytes are compared as they are. Null and empty texts and rows without a doc_id have no
-    passages. Repeated rows are one document. No rows give no rows.
+from layerline.llm.similar_texts import IS_SPACE, MIX, _mixed, word_hashes
+from layerline.session import materialize
+
+SUMS = (1 << 62) - 1
+PIECES = "doc_id bigint, digest bigint, at int, windows int, before bigint, start int, end int"
+
+
+def over_runs(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every run of ``width`` neighbours, from shorter runs that may overlap."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = combine(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _mixed(left * MIX + right)
+
+
+class _Windows:
+    """All windows of a text: digest, least hash, and the sum of the digests before each."""
+
+    def __init__(self, text: str, min_words: int):
+        data = text.encode()
+        words = word_hashes(data)
+        half = max(1, min_words // 2)
+        self.n = max(0, len(words) - min_words + 1)
+        if not self.n:
+            return
+        hashes = over_runs(words, half, _join_hashes)
+        self.least = over_runs(hashes, min_words - half + 1, np.minimum)
+        self.digest = over_runs(words, min_words, _join_hashes)
+        self.before = np.append(np.uint64(0), np.cumsum(self.digest, dtype=np.uint64))
+        raw = np.frombuffer(data, np.uint8)
+        edges = np.diff(np.concatenate([[True], IS_SPACE[raw], [True]]).astype(np.int8))
+        chars = np.append(0, np.cumsum((raw & 0xC0) != 0x80, dtype=np.int32))
+        self.starts = chars[np.flatnonzero(edges == -1)]
+        self.ends = chars[np.flatnonzero(edges == 1)][min_words - 1:]
+
+    def pieces(self, first: np.ndarray, last: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Columns of PIECES after doc_id, for the windows first..last of each piece."""
+        return (digest.view(np.int64), first, last - first + 1, (self.before[first] & np.uint64(SUMS)).view(np.int64),
+                self.starts[first], self.ends[last])
+
+
+def _batch(columns: list[list[np.ndarray]], schema: str) -> pa.RecordBatch:
+    kinds = {"bigint": np.int64, "int": np.int32}
+    names = [c.split() for c in schema.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(c).astype(kinds[kind])) for c, (_, kind) in zip(columns, names)], [name for name, _ in names])
+
+
+def _chunks(min_words: int):
+    """Chunks of each text; ``least`` is the hash that its windows have in common."""
+    def chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                w = _Windows(text.as_py() or "", min_words)
+                if w.n:
+                    first = np.flatnonzero(np.append(True, w.least[1:] != w.least[:-1]))
+                    last = np.append(first[1:], w.n) - 1
+                    whole = _mixed(w.before[last + 1] - w.before[first])
+                    rows.append((np.full(len(first), doc_id), *w.pieces(first, last, whole), w.least[first].view(np.int64)))
+            if rows:
+                yield _batch(list(zip(*rows)), f"{PIECES}, least bigint")
+
+    return chunk
+
+
+def _single_windows(min_words: int):
+    """The windows of each text whose least hash is one of those given with it."""
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 64):
+                batch, rows = whole.slice(at, 64), []
+                for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                    w = _Windows(text.as_py() or "", min_words)
+                    if w.n:
+                        least = wanted.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                        place = np.flatnonzero(np.isin(w.least, least))
+                        rows.append((np.full(len(place), doc_id), *w.pieces(place, place, w.digest[place])))
+                if rows:
+                    yield _batch(list(zip(*rows)), PIECES)
+
+    return split
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Documents with passages of ``min_words`` words or more that other documents have too.
+
+    Every such passage is found. Returns doc_id, passages (array of start and end in code points,
+    words, first_doc), repeated_chars (that lie in any passage) and first_only: whether every
+    passage appears here first, by doc_id, so that removing it elsewhere leaves one.
+
+    One other document has each passage as a whole, and ``first_doc`` is the smaller doc_id of the
+    two. The other document is the first that has the windows of the passage; in the first itself,
+    the last. Where this changes within a repeated stretch, passages overlap; one inside another
+    is left out.
+
+    Words are cut at ASCII white space and compared as written. Null and short texts and rows
+    without a doc_id have no passages. Repeated rows are one document. No rows give no rows.
     """
     small_batches(docs.sparkSession)
-    chunks = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_chunk, CHUNKS)
-    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                .where("first_doc < last_doc").select("digest", "first_doc"))
-    in_doc = Window.partitionBy("doc_id").orderBy("no")
-    found = chunks.join(repeated, "digest").drop("digest").select(
-        "*", (F.col("no") - F.dense_rank().over(in_doc)).alias("run"), F.lag("no").over(in_doc).alias("last_no"))
-    # A repeated row brings its chunks again.
-    passages = found.where(~F.col("last_no").eqNullSafe(F.col("no"))).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("words").alias("words"),
-        F.max_by("words_before", -F.col("no")).alias("before"), F.max_by("words_after", "no").alias("after"),
-        F.min("first_doc").alias("first_doc"), F.max("first_doc").alias("last_first"))
-    long = passages.where((F.col("words") >= sure_words) & (F.col("words") + F.col("before") + F.col("after") >= min_words))
-    return long.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc"))).alias("passages"),
-        F.sum(F.col("end") - F.col("start")).alias("repeated_chars"),
-        F.min(F.col("last_first") == F.col("doc_id")).alias("first_only"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    chunks = texts.mapInArrow(_chunks(min_words), f"{PIECES}, least bigint")
+    shared = (chunks.groupBy("least").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                          F.min("digest").alias("low"), F.max("digest").alias("high"))
+              .where("first < last").select("least", (F.col("low") == F.col("high")).alias("equal")))
+    members = materialize(chunks.join(shared, "least"))
+    wanted = members.where("NOT equal").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("least").alias("wanted"))
+    windows = materialize(
+        texts.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
+        .mapInArrow(_single_windows(min_words), PIECES))
+    pieces = members.where("equal").drop("least", "equal").unionByName(windows)
+
+    place = F.struct("doc_id", "at", "before")
+    holders = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "first.doc_id < last.doc_id")
+    found = pieces.join(holders, "digest").withColumn(
+        "other", F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("last")).otherwise(F.col("first")))
+    # Two pieces with equal distances, in words and in sums of digests, have equal text between them.
+    passages = found.groupBy(
+        "doc_id", F.col("other.doc_id").alias("other"), (F.col("other.at") - F.col("at")).alias("shift"),
+        F.pmod(F.col("other.before") - F.col("before"), F.lit(SUMS + 1)).alias("sums")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max(F.col("at") + F.col("windows")) - F.min("at") + min_words - 1).alias("words"))
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "other").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    passage = F.struct("start", "end", "words", F.least("doc_id", "other").alias("first_doc"))
+    return passages.withColumn("covered", covered).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("end") > F.col("covered"), passage))).alias("passages"),
+        F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("start", "covered"))).alias("repeated_chars"),
+        F.min(F.col("doc_id") < F.col("other")).alias("first_only"))
