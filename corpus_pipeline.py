@@ -11,31 +11,44 @@ from layerline.llm import byte_pairs, exact_dedup, languages, mixing, similar_te
 from layerline.session import lake_root
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """Give each row without a doc_id one made from its text; ``_as_given`` takes it away again."""
+    return docs.withColumns({"__given": F.col("doc_id"), "doc_id": similar_texts.id_or_text_id()})
+
+
+def _as_given(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("__given")).drop("__given")
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``; only the ids are held in memory."""
     ids = ids.select(F.col("doc_id").alias("__kept"))
-    return docs.join(ids.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    return docs.join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("__kept"), "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = languages.identify(docs)
-    return _only(docs, found.where(F.col("lang_pred") != languages.UNKNOWN))
+    found = languages.with_languages(docs)
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_dedup.dedup_once(docs).where("kept"))
+    known = _with_ids(docs)
+    kept = _only(known, exact_dedup.dedup_once(known).where("kept")).withColumn("__text", F.xxhash64("text"))
+    return _as_given(kept.dropDuplicates(["doc_id", "__text"]).drop("__text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of similar texts."""
-    return _only(docs, similar_texts.similar_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    known = _with_ids(docs)
+    return _as_given(_only(known, similar_texts.similar_classes(known).where("doc_id = class_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by their sources' target weights, some more than once, shuffled in shards."""
-    return mixing.write_order(docs, mixing.mix(docs))
+    known = _with_ids(docs)
+    return _as_given(mixing.write_order(known, mixing.mix(known)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from layerline.llm.batches import small_batches
 
@@ -127,8 +128,9 @@ def learn_prototypes(examples: DataFrame) -> dict[str, np.ndarray]:
     return {lang: v / np.linalg.norm(v) for lang, v in prototypes.items() if v.any()}
 
 
-def _compare(prototypes: dict[str, np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare(prototypes: dict[str, np.ndarray], keep_text: bool = False) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     langs = list(prototypes)
+    kept = None if keep_text else -1
     matrix = np.array([prototypes[x] for x in langs], np.float32).reshape(len(langs), DIMENSIONS).T
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +150,8 @@ def _compare(prototypes: dict[str, np.ndarray]) -> Callable[[Iterable[pa.RecordB
                     found.append(UNKNOWN if best is None else langs[best])
                     scores.append(0.0 if best is None else min(1.0, max(0.0, float(row[best]))))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names[:-1], "lang_pred", "score"])
+                [*batch.columns[:kept], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [*batch.schema.names[:kept], "lang_pred", "score"])
 
     return compare
 
@@ -171,3 +173,12 @@ def identify(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
     return rows.mapInArrow(_compare(prototypes), "doc_id bigint, held_out boolean, lang_pred string, score double")
+
+
+def with_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with lang_pred and score, as ``identify`` finds them, and the text last but these."""
+    small_batches(docs.sparkSession)
+    rows = docs.select(*[c for c in docs.columns if c != "text"], "text")
+    prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
+    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(_compare(prototypes, keep_text=True), schema)

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.llm.batches import small_batches
@@ -35,6 +35,11 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def id_or_text_id() -> Column:
+    """doc_id; for a row without one, a number made from its text, from 2^62 up so that given ids come first."""
+    return F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
+
+
 def prefix_length(threshold: float, recall: float) -> int:
     """Shorten the matched prefix until the forest finds ``recall`` of the pairs at ``threshold``."""
     length = LONGEST_PREFIX
@@ -106,8 +111,8 @@ def _sign(length: int):
             flat = pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)]))
             offsets = pa.array(np.arange(len(prefixes) + 1, dtype=np.int32) * TREES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.binary()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
-                ["doc_id", "words", "n_words", "prefixes"])
+                [batch.column(0), pa.array(words, pa.binary()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat),
+                 batch.column(2)], ["doc_id", "words", "n_words", "prefixes", "given_id"])
 
     return sign
 
@@ -159,17 +164,17 @@ def _verify(threshold: float):
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cells() -> Iterator[list[dict]]:
-            cell, at = [], None
+            cell, at = {}, None  # repeated rows come once
             for batch in batches:
                 for row in (r for part in range(0, len(batch), 64) for r in batch.slice(part, 64).to_pylist()):
                     key = (row["tree"], row["prefix"], row["low"], row["high"])
                     if key != at and cell:
-                        yield cell
-                        cell = []
-                    cell.append(row)
+                        yield list(cell.values())
+                        cell = {}
+                    cell.setdefault((row["doc_id"], row["shingles"]), row)
                     at = key
             if cell:
-                yield cell
+                yield list(cell.values())
 
         found = []
         for cell in cells():
@@ -227,13 +232,13 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     and first_copy (smallest doc_id of these).
 
     Words are cut at ASCII white space and compared as written. A text under five words is one
-    shingle; null and wordless texts equal each other. Repeated rows are copies; rows without a
-    doc_id take part as one document. No rows give no rows.
+    shingle; null and wordless texts equal each other. Repeated rows are copies. A row without a
+    doc_id counts under a number made from its text (``id_or_text_id``). No rows give no rows.
     """
     small_batches(docs.sparkSession)
     length = prefix_length(threshold, recall)
-    signed = materialize(docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").mapInArrow(
-        _sign(length), "doc_id bigint, words binary, n_words bigint, prefixes array<bigint>"))
+    signed = materialize(docs.select(id_or_text_id().alias("id"), "text", "doc_id").mapInArrow(
+        _sign(length), "doc_id bigint, words binary, n_words bigint, prefixes array<bigint>, given_id bigint"))
     copies = materialize(signed.groupBy("words").agg(
         F.min(F.struct("doc_id", "n_words", "prefixes")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
         .select("words", "n_copies", "first.*"))
@@ -254,7 +259,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         "doc_id", F.struct("tree", "prefix", "block", "blocks").alias("group"))
     wanted = cells.groupBy("doc_id").agg(F.collect_list("group").alias("groups")).join(
         firsts.select("doc_id", "prefixes"), "doc_id").withColumnRenamed("doc_id", "id")
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").join(
+    texts = docs.select(id_or_text_id().alias("doc_id"), "text").join(
         wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("text", "id", "groups", "prefixes")
     kinds = "id bigint, groups array<struct<tree:int,prefix:bigint,block:int,blocks:int>>, prefixes array<bigint>"
     sets = texts.mapInArrow(_add_shingles, f"shingles binary, {kinds}")
@@ -274,5 +279,5 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                           .join(roots, F.col("first_copy") == F.col("node"), "left")
                           .select("words", "first_copy", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                                   F.coalesce("root", "first_copy").alias("class_id")))
-    return signed.select("doc_id", "words").join(classes, "words").select(
-        F.nullif("doc_id", F.lit(-1)).alias("doc_id"), "class_id", "n_links", "n_copies", "first_copy")
+    return signed.select("given_id", "words").join(classes, "words").select(
+        F.col("given_id").alias("doc_id"), "class_id", "n_links", "n_copies", "first_copy")
