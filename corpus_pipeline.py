@@ -27,9 +27,9 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Set lang to the predicted language; drop null texts and texts without a letter, which have none."""
     found = languages.with_languages(docs)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
