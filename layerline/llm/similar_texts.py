@@ -1,9 +1,8 @@
-"""Jaccard join of near-duplicate texts over word shingles, with a MinHash LSH forest.
+"""Jaccard join of near-duplicate texts over word shingles, with MinHash LSH in bands.
 
-Each text gets a signature of MinHash values. A tree of the forest sorts the texts by its part
-of the signature, so that similar texts lie side by side and share a prefix. Prefixes start at
-full length and are shortened until the forest finds the wanted share of pairs at the
-threshold. Texts under one shared prefix are candidates; their whole shingle sets decide.
+Each text gets a signature of MinHash values, cut into bands, here called trees. The bands are
+as long as they can be while they find the wanted share of pairs at the threshold. Texts with an
+equal band (prefix) are candidates; their whole shingle sets decide.
 
 Texts of the same words are one class from the start. Large groups under a prefix are cut into
 blocks and compared block by block inside tasks, which return link counts and a spanning
@@ -41,7 +40,7 @@ def id_or_text_id() -> Column:
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """Shorten the matched prefix until the forest finds ``recall`` of the pairs at ``threshold``."""
+    """The longest band with which the trees find ``recall`` of the pairs at ``threshold``."""
     length = LONGEST_PREFIX
     while length > 1 and 1 - (1 - threshold ** length) ** TREES < recall:
         length -= 1
