@@ -37,7 +37,7 @@ MORE_RULES = (
     Rule("service", r"(gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
