@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.llm import (
-    byte_pairs, exact_dedup, languages, mixing, quality_classifier, quality_rules, repeated_passages, secrets, similar_texts,
+    byte_pairs, exact_dedup, fingerprints, languages, mixing, quality_classifier, quality_rules, ranked_search,
+    repeated_passages, secrets, similar_texts, whitening,
 )
 from layerline.sources.files import read_table
 
@@ -63,3 +64,20 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return languages.identify(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, of the document half rewritten, and how alike they are."""
+    found = fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+    return found.withColumn("edited_sha256", F.sha2("edited", 256)).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight main components, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
