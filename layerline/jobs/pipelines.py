@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from layerline.plans.lake import Lake
 from layerline.session import lake_root
 from layerline.sources.files import parquet_scan, parquet_sink, table_path
 from layerline.sources.tables import table_row_counts, validate_load
+from layerline.streaming.daily_store import DailyStore
+from layerline.streaming.sales_store import SalesStore, month_report, quarters, version_changes, years
+from layerline.streaming.upsert import upsert_daily_metrics
 
 
 def lake(spark: SparkSession) -> Lake:
@@ -152,23 +156,42 @@ def run_sales_csv_full_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.d
                                               "partner_sales")
 
 
+def _store_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a store that follows the invoice lines of one data folder over many runs."""
+    key = hashlib.sha1(table_path(data_dir, "invoice_lines").encode()).hexdigest()[:16]
+    return lake(spark).table(name, key)
+
+
 def run_daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the invoice lines into a stored daily mart, one landing date per batch.
 
     The store lives under the shared folder, keyed by the input table, so a rerun or a
     restart continues from the last finished batch. A backlog is merged in one pass that
-    keeps the mart as of each landing date.
+    keeps the mart as of each landing date. Files added later are merged whatever date they
+    landed on; a replaced input starts the store anew.
     """
-    import hashlib
+    return upsert_daily_metrics(spark, invoice_lines(spark, data_dir), DailyStore(_store_of(spark, data_dir, "daily_changes")))
 
-    from layerline.streaming.daily_store import DailyStore
-    from layerline.streaming.upsert import upsert_daily_metrics
 
-    raw = invoice_lines(spark, data_dir)
-    source = table_path(data_dir, "invoice_lines")
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    store = DailyStore(lake(spark).table("daily_changes", key))
-    return upsert_daily_metrics(spark, raw, store)
+def run_sales_incremental_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Bring the nine sales tables up to date with each quarter's landed lines, oldest first.
+
+    Only invoice months with new lines are written again. Returns a row per invoice month: its lines,
+    the number of batches that changed it, and the latest of these.
+    """
+    raw, store = invoice_lines(spark, data_dir), SalesStore(spark, _store_of(spark, data_dir, "sales_by_quarter"))
+    store.bring_up_to_date(raw, quarters(raw), run_ts)
+    return month_report(store)
+
+
+def run_sales_version_changes(spark: SparkSession, data_dir: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the nine sales tables as one version per year-end close, and one with all lines.
+
+    Returns, per version and table, its rows and how many of them the close added and removed.
+    """
+    raw, store = invoice_lines(spark, data_dir), SalesStore(spark, _store_of(spark, data_dir, "sales_by_year"))
+    store.bring_up_to_date(raw, years(raw), run_ts, all_marts=True)
+    return version_changes(store)
 
 
 def run_csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

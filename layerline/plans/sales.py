@@ -90,6 +90,18 @@ def cleaning_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
+def invoice_totals(sales: DataFrame, *keep: str) -> DataFrame:
+    """The lines of each invoice, customer, country and day as one row, with the columns ``keep`` as further keys.
+
+    A row has the latest ``invoice_ts`` and the exact sum of ``amount``. Distinct invoices and
+    customers, revenue and last purchases are the same over these rows as over the lines, so the
+    daily, monthly, country and customer marts can all be made from one pass over the lines.
+    """
+    keys = ["invoice_no", "customer_id", "country", *keep]
+    return (sales.groupBy(*keys, F.to_date("invoice_ts").alias("__day"))
+            .agg(F.max("invoice_ts").alias("invoice_ts"), F.sum("amount").alias("amount")).drop("__day"))
+
+
 def _sales_measures(avg_ticket: bool):
     orders = F.count_distinct("invoice_no").alias("orders")
     revenue = exact_sum_as_double("amount").alias("revenue")
@@ -194,21 +206,30 @@ def customer_rfm(customers: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(sales: DataFrame) -> DataFrame:
-    """Each customer with the country of their first line.
+def first_customer_lines(sales: DataFrame, *by: str) -> DataFrame:
+    """What ``dim_customer`` needs of each customer's first line, per value of the columns ``by``.
 
-    Lines are ordered by invoice time (nulls last), invoice number, then country
-    (nulls last).
+    Lines are ordered by invoice time (nulls last), invoice number, then country (nulls last).
     """
     order = [*nulls_last("invoice_ts"), F.col("invoice_no"), *nulls_last("country")]
-    return first_per_key(sales, ["customer_id"], order, ["country"])
+    return first_per_key(sales, [*by, "customer_id"], order, ["country", "invoice_ts", "invoice_no"])
+
+
+def dim_customer(sales: DataFrame) -> DataFrame:
+    """Each customer with the country of their first line."""
+    return first_customer_lines(sales).select("customer_id", "country")
+
+
+def first_product_lines(sales: DataFrame, *by: str) -> DataFrame:
+    """What ``dim_product`` needs of each stock code's first line, per value of the columns ``by``."""
+    order = [*nulls_last("invoice_ts"), F.col("invoice_no"), *nulls_last("description"), *nulls_last("unit_price")]
+    return first_per_key(sales, [*by, "stock_code"], order,
+                         ["description", "unit_price", "invoice_ts", "invoice_no"])
 
 
 def dim_product(sales: DataFrame) -> DataFrame:
     """Each stock code with the description and price of its first line."""
-    order = [*nulls_last("invoice_ts"), F.col("invoice_no"), *nulls_last("description"), *nulls_last("unit_price")]
-    return first_per_key(sales.where(F.col("stock_code").isNotNull()), ["stock_code"], order,
-                         ["description", "unit_price"])
+    return first_product_lines(sales.where(F.col("stock_code").isNotNull())).select("stock_code", "description", "unit_price")
 
 
 GOLD_MARTS = ("daily_metrics", "monthly_metrics", "country_metrics", "product_metrics", "return_metrics",
