@@ -2,8 +2,8 @@
 
 Clean lines are kept by invoice month. Equal lines share their invoice time, so a batch only needs
 the months it brings lines for: what these hold already is recognised by a 128-bit key. Months that
-get new lines are written again, with sums from which all marts follow; other months stay as they
-are. Marts over all months are then made from these sums, not from the lines.
+get new lines are written again; other months stay as they are. So do their sums, from which all
+marts are made without reading the lines again.
 
 Every write goes to new folders and is checked by content. A version is one row of the log, which
 names the folders of its months and marts. It is added last and in one piece, so a stop at any
@@ -33,8 +33,8 @@ from layerline.streaming.daily_store import line_key
 
 log = logging.getLogger("layerline")
 
-LOG = "version int, batch string, marts string, months array<struct<year_month:string,part:string,batches:array<string>>>"
-# Tables kept by invoice month.
+LOG = "version int, batch string, marts string, months array<struct<year_month:string,part:string,sums:string,batches:array<string>>>"
+# Tables kept by invoice month: the lines, and sums of them.
 MONTHLY = {
     "sales": "invoice_no string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, "
              "unit_price decimal(18,3), customer_id bigint, country string, is_return boolean, amount decimal(38,3), "
@@ -48,6 +48,14 @@ MONTHLY = {
     "monthly_metrics": "orders bigint, revenue double, customers bigint, avg_ticket double",
 }
 DATED = ("daily_metrics", "monthly_metrics")  # these leave out lines without a time; all others have rows in every month
+# Every mart from the lines themselves.
+MARTS = {
+    "daily_metrics": sales.daily_metrics, "monthly_metrics": sales.monthly_metrics, "country_metrics": sales.country_metrics,
+    "product_metrics": sales.product_metrics, "return_metrics": sales.return_metrics,
+    "customer_rfm": lambda lines: sales.customer_rfm(materialize(sales.customer_metrics(lines))),
+    "dim_customer": sales.dim_customer, "dim_product": sales.dim_product,
+}
+MONTH = Row("year_month", "part", "sums", "batches")
 WITHOUT_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -122,7 +130,8 @@ class SalesStore:
         """Rows of a monthly table as of a version, with ``year_month``; ``only`` some months, if given."""
         schema = f"{MONTHLY[name]}, year_month string, part string"
         root, wanted = join_path(self.root, name), None if only is None else set(only)
-        folders = [join_path(root, f"year_month={WITHOUT_MONTH if m.year_month is None else m.year_month}", f"part={m.part}")
+        part = lambda m: m.part if name == "sales" else m.sums
+        folders = [join_path(root, f"year_month={WITHOUT_MONTH if m.year_month is None else m.year_month}", f"part={part(m)}")
                    for m in (version.months if version else [])
                    if (wanted is None or m.year_month in wanted) and (m.year_month is not None or name not in DATED)]
         if not folders:
@@ -132,16 +141,17 @@ class SalesStore:
     def table(self, name: str, version: Row | None, only: Iterable[str | None] | None = None) -> DataFrame:
         """One of the nine published tables as of a version; ``only`` some months of those kept by month.
 
-        A version merged amid a backlog has no marts written; they are made from its sums.
+        A version merged amid a backlog has no marts of its own; they are made from its lines.
         """
+        lines = self.months("sales", version, only).select(*SALES_COLUMNS)
         if name == "sales":
-            return self.months(name, version, only).select(*SALES_COLUMNS)
+            return lines
+        if version and version.marts is None:
+            return MARTS[name](lines)
         if name == "daily_metrics":
             return self.months(name, version, only).drop("year_month")
         if name == "monthly_metrics":
             return self.months(name, version, only).select("year_month", "orders", "revenue", "customers", "avg_ticket")
-        if version.marts is None:
-            return self._mart(name, version)
         return self.spark.read.parquet(join_path(self.root, "marts", version.marts, name))
 
     def _new_lines(self, landed: DataFrame, before: Row | None, run_ts: _dt.datetime) -> DataFrame:
@@ -172,31 +182,37 @@ class SalesStore:
         before = (_since_replaced(rows) or [None])[-1]
         new = self._new_lines(landed, before, run_ts)
         changed = {r.year_month for r in new.select("year_month").distinct().collect()}
-        months = {m.year_month: (m.year_month, m.part, list(m.batches)) for m in (before.months if before else [])}
+        months = {m.year_month: m for m in (before.months if before else [])}
         for month in changed:
-            brought = months.get(month, (month, part, []))[2]
-            months[month] = (month, part, brought if batch in brought else [*brought, batch])
-        after = Row(marts=None, months=[Row(year_month=m, part=p, batches=b) for m, p, b in months.values()])
+            brought = list(months[month].batches) if month in months else []
+            months[month] = MONTH(month, part, None, brought if batch in brought else [*brought, batch])
         if changed:
             self._write_months("sales", self.months("sales", before, changed).unionByName(new), part)
-            lines = self.months("sales", after, changed)
-            self._together([
-                (self._write_months, "invoice_totals", sales.invoice_totals(lines, "year_month"), part),
-                (self._write_months, "product_totals", product_totals(lines, "year_month"), part),
-                (self._write_months, "customer_firsts", sales.first_customer_lines(lines, "year_month"), part),
-                (self._write_months, "product_firsts", sales.first_product_lines(lines, "year_month"), part)])
-            totals = self.months("invoice_totals", after, changed)
-            daily = sales.daily_metrics(totals).withColumn("year_month", F.date_format("day", "yyyy-MM"))
-            self._together([(self._write_months, "daily_metrics", daily, part),
-                            (self._write_months, "monthly_metrics", sales.monthly_metrics(totals), part)])
         marts = None if changed or before is None else before.marts
         if write_marts and marts is None:
-            marts, products = part, materialize(self._products(after))
+            marts, stale = part, {month for month, m in months.items() if m.sums is None}
+            lines = self.months("sales", Row(months=list(months.values())), stale)
+            months |= {month: MONTH(month, months[month].part, part, months[month].batches) for month in stale}
+            after = Row(months=list(months.values()))
+            if stale:
+                self._write_sums(lines, after, stale, part)
+            products = materialize(self._products(after))
             self._together([(write_checked, self._mart(name, after, products), join_path(self.root, "marts", part, name))
                             for name in PUBLISHED_SALES_TABLES if name not in MONTHLY])
         self._add_version(rows[-1].version + 1 if rows else 1, batch, marts, list(months.values()))
         log.info("sales store: %s merged, %d months changed", batch, len(changed))
 
+    def _write_sums(self, lines: DataFrame, version: Row, months: set, part: str) -> None:
+        self._together([
+            (self._write_months, "invoice_totals", sales.invoice_totals(lines, "year_month"), part),
+            (self._write_months, "product_totals", product_totals(lines, "year_month"), part),
+            (self._write_months, "customer_firsts", sales.first_customer_lines(lines, "year_month"), part),
+            (self._write_months, "product_firsts", sales.first_product_lines(lines, "year_month"), part)])
+        totals = self.months("invoice_totals", version, months)
+        daily = sales.daily_metrics(totals).withColumn("year_month", F.date_format("day", "yyyy-MM"))
+        self._together([(self._write_months, "daily_metrics", daily, part),
+                        (self._write_months, "monthly_metrics", sales.monthly_metrics(totals), part)])
+
     def _products(self, version: Row) -> DataFrame:
         """Product totals over all months; an invoice with lines in several months counts once."""
         month = F.coalesce("year_month", F.lit(""))
@@ -212,7 +228,7 @@ class SalesStore:
         sums = [c for c in parts.columns if c not in ("stock_code", "description")]
         return parts.where(F.col("stock_code").isNotNull()).groupBy("stock_code", "description").agg(*[F.sum(c).alias(c) for c in sums])
 
-    def _mart(self, name: str, version: Row, products: DataFrame | None = None) -> DataFrame:
+    def _mart(self, name: str, version: Row, products: DataFrame) -> DataFrame:
         """A mart over all months, from their sums."""
         whole = lambda c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c)
         money = lambda c, name: F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(name)
@@ -224,7 +240,6 @@ class SalesStore:
             return sales.country_metrics(self.months("invoice_totals", version))
         if name == "customer_rfm":
             return sales.customer_rfm(materialize(sales.customer_metrics(self.months("invoice_totals", version))))
-        products = self._products(version) if products is None else products
         if name == "product_metrics":
             return products.select("stock_code", "description", whole("quantity"), money("amount", "revenue"), "orders")
         return products.where("return_lines > 0").select(
