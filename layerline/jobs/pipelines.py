@@ -55,11 +55,12 @@ def run_sales_full_refresh(spark: SparkSession, data_dir: str, run_ts: _dt.datet
 
 def run_sales_load_validation(spark: SparkSession, data_dir: str,
                               run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Publish, then compare every published table's count with its definition's count."""
+    """Publish, then compare every published table's count with the rows computed for it.
+
+    The contents are compared too, before a table is switched to its new rows.
+    """
     run_sales_publish(spark, data_dir, run_ts)
-    raw = invoice_lines(spark, data_dir)
-    expected = sp.expected_sales_tables(raw, run_ts, table_path(data_dir, "invoice_lines"))
-    return validate_load(spark, {name: expected[name] for name in sp.PUBLISHED_SALES_TABLES})
+    return validate_load(spark, sp.meant_rows(spark, lake(spark)))
 
 
 def run_passenger_bronze_load(spark: SparkSession, data_dir: str,

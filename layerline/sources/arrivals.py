@@ -34,10 +34,9 @@ class TakenFiles:
         return not self._listed().join(files_of(df), COLUMNS, "left_anti").isEmpty()
 
     def rows_of_new_files(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` in files that have not been taken in; none if no file has been yet."""
-        taken = self._listed()
-        new = files_of(df).join(taken, COLUMNS, "left_anti").select("file_path")
-        if taken.isEmpty() or new.isEmpty():
+        """Rows of ``df`` in files that have not been taken in."""
+        new = files_of(df).join(self._listed(), COLUMNS, "left_anti").select("file_path")
+        if new.isEmpty():
             return df.limit(0)
         found = df.withColumn("__file", F.col("_metadata.file_path"))
         return found.join(new.withColumnRenamed("file_path", "__file"), "__file", "left_semi").drop("__file")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.sources.checked import LoadValidationError, write_checked
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -18,22 +20,23 @@ def _location(spark: SparkSession, name: str) -> str:
     return described.where("col_name = 'Location'").first().data_type
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
+def replace_table(df: DataFrame, name: str, location: str | None = None) -> int | None:
     """Replace a named table (Parquet) and its schema.
 
     With a ``location``, the data lies there, in the shared folder the jobs use, so the table
     survives the session that wrote it. Rows are then written to one of two folders in turn and
     the table is switched to it at the end: readers see the earlier rows until the new ones are
-    complete, and a stopped write changes nothing.
+    complete, and a stopped write changes nothing. The switch only happens if the rows read back
+    equal those to be written; their number is returned.
     """
     spark = df.sparkSession
     if location is None:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         df.write.format("parquet").saveAsTable(name)
-        return
+        return None
     exists = spark.catalog.tableExists(name)
     folder = f"{location.rstrip('/')}/{'b' if exists and _location(spark, name).rstrip('/').endswith('/a') else 'a'}"
-    df.write.mode("overwrite").parquet(folder)
+    rows = write_checked(df, folder)
     columns = [(f.name, f.dataType) for f in df.schema.fields]
     if exists and columns == [(f.name, f.dataType) for f in spark.table(name).schema.fields]:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
@@ -41,6 +44,7 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> None
     else:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
+    return rows
 
 
 def create_table(spark: SparkSession, name: str, schema: str | T.StructType, location: str | None = None) -> None:
@@ -100,10 +104,6 @@ def table_row_counts(spark: SparkSession, names: Sequence[str] | None = None) ->
     return out
 
 
-class LoadValidationError(RuntimeError):
-    """A published table is missing or its row count differs from the expected one."""
-
-
 def validate_load(spark: SparkSession, expected: Mapping[str, int | DataFrame], fail: bool = True) -> DataFrame:
     """Compare each table's read-back row count with the expected count.
 

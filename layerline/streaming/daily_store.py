@@ -154,6 +154,12 @@ def mark_finished(spark: SparkSession, store: DailyStore, batch_ids: list[int],
         "partitionOverwriteMode", "dynamic").partitionBy("merge_id").parquet(store.table("progress"))
 
 
+def forget_merges(spark: SparkSession, store: DailyStore) -> None:
+    """Start the store over: rows of earlier merges are ignored from now on."""
+    spark.createDataFrame([], _SCHEMAS["progress"]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("merge_id").parquet(store.table("progress"))
+
+
 def finished_batches(spark: SparkSession, store: DailyStore) -> set[int]:
     return {r.batch_id for r in _read(spark, store, "progress").select("batch_id").collect()}
 

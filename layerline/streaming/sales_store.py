@@ -260,11 +260,13 @@ class SalesStore:
             rows = []
         finished = {v.batch for v in _since_replaced(rows)}
         late = taken.rows_of_new_files(raw) if finished else raw.limit(0)
-        late_ones = set() if late.isEmpty() else {b.name for b in batches if b.name in finished and not b.of(late).isEmpty()}
-        todo = [(b, late if b.name in finished else raw) for b in batches if b.name not in finished or b.name in late_ones]
-        for batch, lines in todo:
-            self.merge(batch.of(lines), batch.name, run_ts, all_marts or batch is todo[-1][0])
-        taken.take(raw)
+        more = [] if late.isEmpty() else [b for b in batches if b.name in finished and not b.of(late).isEmpty()]
+        todo = [b for b in batches if b.name not in finished]
+        for batch in more:
+            self.merge(batch.of(late), batch.name, run_ts, all_marts or (not todo and batch is more[-1]))
+        taken.take(raw)  # batches still to be merged read all files, so a stop from here on loses none
+        for batch in todo:
+            self.merge(batch.of(raw), batch.name, run_ts, all_marts or batch is todo[-1])
 
 
 def month_report(store: SalesStore) -> DataFrame:

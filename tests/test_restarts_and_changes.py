@@ -60,6 +60,23 @@ def test_stopped_merge_loses_nothing(spark, monkeypatch):
         assert _rows(upsert.upsert_daily_metrics(spark, raw, store)) == expected
 
 
+def test_upsert_takes_later_files_of_merged_dates_and_replaced_files(spark):
+    folder, store = tempfile.mkdtemp(prefix="run-"), daily_store.DailyStore(tempfile.mkdtemp(prefix="run-"))
+    one, two = ("1", "A", 1, "1/1/2023 8:00", "2.5", 1, 1), ("2", "A", 2, "1/1/2023 9:00", "2.5", 2, 1)
+
+    def upserted(path):
+        raw = spark.read.parquet(path)
+        assert _rows(upsert.upsert_daily_metrics(spark, raw, store)) == _rows(sales.daily_metrics(sales.silver_sales(raw)))
+
+    _lines(spark, one).write.parquet(f"{folder}/a")
+    upserted(f"{folder}/a")
+    _lines(spark, one, two).write.mode("append").parquet(f"{folder}/a")
+    upserted(f"{folder}/a")
+    upserted(f"{folder}/a")
+    _lines(spark, two).write.mode("overwrite").parquet(f"{folder}/a")
+    upserted(f"{folder}/a")
+
+
 def test_refresh_follows_a_changed_input_and_resumes_a_stopped_run(spark, monkeypatch):
     folder, lake = tempfile.mkdtemp(prefix="run-"), Lake(tempfile.mkdtemp(prefix="run-"))
     path = os.path.join(folder, "lines")
