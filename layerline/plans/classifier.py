@@ -1,7 +1,7 @@
 """Survival classifier: a Spark ML pipeline trained on passenger features.
 
 Missing ages and fares are imputed by the pipeline (medians learned from the training
-rows only), categories are indexed with a bucket for unseen values, and a title
+rows only), categories are hashed, so no list of their values is ever needed, and a title
 taken from the name ("Mr", "Mrs", "Master", ...) adds age and status information.
 Training and scoring are distributed Spark ML stages; nothing is collected.
 """
@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = ("pclass", "age", "sibsp", "parch", "fare", "family_size")
 CATEGORY_FEATURES = ("sex", "embarked", "title")
+HASHED_FEATURES = 256
 
 
 def passenger_features(df: DataFrame) -> DataFrame:
@@ -37,14 +38,12 @@ def passenger_features(df: DataFrame) -> DataFrame:
 
 def survival_pipeline(seed: int = 7) -> Pipeline:
     imputer = Imputer(strategy="median", inputCols=["age", "fare"], outputCols=["age_f", "fare_f"])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORY_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORY_FEATURES],
-                            outputCols=[f"{c}_vec" for c in CATEGORY_FEATURES], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=list(CATEGORY_FEATURES), outputCol="categories", numFeatures=HASHED_FEATURES)
     numeric = ["pclass", "age_f", "sibsp", "parch", "fare_f", "family_size"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORY_FEATURES], outputCol="features",
+    assembler = VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features",
                                 handleInvalid="keep")
     model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
-    return Pipeline(stages=[imputer, *indexers, encoder, assembler, model])
+    return Pipeline(stages=[imputer, hasher, assembler, model])
 
 
 def train_survival_model(train: DataFrame, seed: int = 7) -> PipelineModel:

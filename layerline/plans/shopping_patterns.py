@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.functions.timestamps import days_between, year_month
+from layerline.operators.models import logistic_probability
 from layerline.plans.sales import ANONYMOUS_CUSTOMER, rfm_scores
 from layerline.plans.sales_reports import segment_of
 from layerline.session import materialize
@@ -117,7 +117,7 @@ def next_purchase_scores(sales: DataFrame, days: int = 90, learn_periods: int =
     if share is None or share in (0.0, 1.0):
         return wanted.select("customer_id", F.lit(0.5 if share is None else share).alias("probability"))
     model = LogisticRegression(labelCol="bought", regParam=1e-4, maxIter=100).fit(known)
-    return model.transform(wanted).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    return wanted.select("customer_id", logistic_probability(model).alias("probability"))
 
 
 def rfm_segment_migration(sales: DataFrame) -> DataFrame:

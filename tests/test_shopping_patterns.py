@@ -3,9 +3,13 @@
 import os
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from layerline.jobs.common import silver
+from layerline.operators.models import logistic_probability
 from layerline.plans.shopping_patterns import next_purchase_scores
 from layerline.session import materialize
 
@@ -36,3 +40,14 @@ def test_next_purchases_without_history(spark, data_root):
     first = lines.agg(F.min("invoice_ts")).first()[0]
     short = lines.where(F.col("invoice_ts") < F.lit(first) + F.expr("INTERVAL 2400 HOURS"))
     assert {r.probability for r in next_purchase_scores(short).collect()} <= {0.0, 0.5, 1.0}
+
+
+def test_models_score_after_a_query_was_observed(spark):
+    """An observed query leaves something in the session that can't be sent to tasks."""
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).count()
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.range(50).selectExpr("double(id % 5) a", "double(id % 3) b", "double(id % 5 > 2 or id = 5) label"))
+    model = LogisticRegression(regParam=0.01).fit(rows)
+    got = [r[0] for r in rows.orderBy("a", "b").select(logistic_probability(model)).collect()]
+    expected = [model.predictProbability(r.features)[1] for r in rows.orderBy("a", "b").collect()]
+    assert got == pytest.approx(expected)
