@@ -12,11 +12,10 @@ fingerprints match where both have an anchor at the same distance from its neigh
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerline.llm.columns import bound
 from layerline.session import configure, materialize
 
 UNIT = r"[^\x20\x09-\x0D]{1,8}"
@@ -26,11 +25,6 @@ ROWS_PER_GROUP = 512
 MOST_GROUPS = 1 << 16
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def anchors(text: Column) -> Column:
     """The fingerprint of a text as numbers: distance from the last anchor, then 32 bits of hash.
 
@@ -57,10 +51,10 @@ def anchors(text: Column) -> Column:
         pairs = F.transform(units, lambda unit, i: F.xxhash64(unit, F.get(units, i + 1)))
         whole = F.when(F.size(units) > 0, F.array(F.pmod(F.hash(units).cast("long"), F.lit(1 << 32))))
         # The last unit has no neighbour, so its pair is left out.
-        found = _bound(_bound(F.slice(pairs, F.lit(1), F.greatest(F.size(units) - 1, F.lit(0))), chosen), placed)
-        return _bound(found, lambda a: F.when(F.size(a) > 0, a).otherwise(F.coalesce(whole, F.array().cast("array<bigint>"))))
+        found = bound(bound(F.slice(pairs, F.lit(1), F.greatest(F.size(units) - 1, F.lit(0))), chosen), placed)
+        return bound(found, lambda a: F.when(F.size(a) > 0, a).otherwise(F.coalesce(whole, F.array().cast("array<bigint>"))))
 
-    return _bound(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)), of_units)
+    return bound(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)), of_units)
 
 
 def as_text(found: Column) -> Column:

@@ -128,7 +128,8 @@ def learn_prototypes(examples: DataFrame) -> dict[str, np.ndarray]:
     return {lang: v / np.linalg.norm(v) for lang, v in prototypes.items() if v.any()}
 
 
-def _compare(prototypes: dict[str, np.ndarray], keep_text: bool = False) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare(prototypes: dict[str, np.ndarray], keep_text: bool = False, names: tuple[str, str] = ("lang_pred", "score"),
+             ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     langs = list(prototypes)
     kept = None if keep_text else -1
     matrix = np.array([prototypes[x] for x in langs], np.float32).reshape(len(langs), DIMENSIONS).T
@@ -151,7 +152,7 @@ def _compare(prototypes: dict[str, np.ndarray], keep_text: bool = False) -> Call
                     scores.append(0.0 if best is None else min(1.0, max(0.0, float(row[best]))))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:kept], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names[:kept], "lang_pred", "score"])
+                [*batch.schema.names[:kept], *names])
 
     return compare
 
@@ -175,10 +176,10 @@ def identify(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(_compare(prototypes), "doc_id bigint, held_out boolean, lang_pred string, score double")
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with lang_pred and score, as ``identify`` finds them, and the text last but these."""
+def with_languages(docs: DataFrame, lang: str = "lang_pred", score: str = "score") -> DataFrame:
+    """The rows of ``docs`` and what ``identify`` finds for them, in columns named ``lang`` and ``score``; the text is last but these."""
     small_batches(docs.sparkSession)
     rows = docs.select(*[c for c in docs.columns if c != "text"], "text")
     prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
-    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(_compare(prototypes, keep_text=True), schema)
+    schema = StructType([*rows.schema.fields, StructField(lang, StringType()), StructField(score, DoubleType())])
+    return rows.mapInArrow(_compare(prototypes, True, (lang, score)), schema)

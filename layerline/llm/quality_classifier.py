@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.llm.batches import small_batches
 from layerline.llm.similar_texts import word_hashes
+from layerline.operators.models import logistic_probability
 from layerline.session import materialize
 
 FEATURES = ("log_words", "word_chars", "distinct_words", "distinct_lines", "upper", "digit", "symbol", "mark", "space", "other")
@@ -84,12 +84,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
     examples = materialize(features.join(known, "doc_id"))
     if examples.select("quality").distinct().count() < 2:
-        text_score = F.lit(0.5)
-        scored = features
+        scored, text_score = features, F.lit(0.5)
     else:
         model = LogisticRegression(labelCol="quality", regParam=1e-3, maxIter=50).fit(examples)
-        scored = model.transform(features)
-        text_score = vector_to_array("probability")[1]
+        scored, text_score = features, logistic_probability(model)
     scored = materialize(scored.select("doc_id", "host", "path", text_score.alias("text_score")))
 
     paths = materialize(scored.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("text_score").alias("good")))

@@ -1,9 +1,11 @@
-"""Quality rules whose cutoffs come with a guarantee.
-
-Rules reject documents whose signals (symbols, repeated lines, repeated words, word length)
-exceed a cutoff. Per stratum, each cutoff is the strictest one for which labelled good
-documents prove, by an exact binomial test, that at most a stated share of good documents is
-rejected. The tests are corrected for their number, so that all guarantees hold together.
+"""Quality rules whose strictness comes with a guarantee.
+
+A rule rejects documents of which any signal (symbols, repeated lines, repeated words, word length)
+exceeds its cutoff. The rules are ordered from the loosest to the strictest. Per stratum, they are
+tested in this order on labelled good documents: an exact binomial test must prove that a rule
+rejects at most a stated share of good documents. Testing stops at the first rule without proof, and
+the last one proven is used. As the order is fixed beforehand, each test may use the whole error
+probability of its stratum; only the number of strata needs correcting for.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from layerline.session import configure, materialize
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
-# Cutoffs that a rule may take, strictest first; a document is rejected above the cutoff.
+# Cutoffs of each signal by rule, loosest rule first.
 CUTOFFS = {
-    "symbol_share": (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5),
-    "dup_line_share": (0.05, 0.1, 0.2, 0.3, 0.5),
-    "repeat_word_share": (0.05, 0.1, 0.15, 0.2, 0.3, 0.4),
-    "mean_word_chars": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0),
+    "symbol_share": (0.5, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02),
+    "dup_line_share": (0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05),
+    "repeat_word_share": (0.45, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05),
+    "mean_word_chars": (20.0, 15.0, 12.0, 10.0, 9.0, 8.0, 7.0),
 }
+RULES = 7
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -75,47 +78,46 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.aggregate(steps, first, add, lambda s: s["sum"]))
 
 
-def certified_cutoffs(good: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
-    """Per stratum and signal, the strictest cutoff proven to reject few good documents.
+def rules_passed() -> Column:
+    """How many rules, from the loosest on, a document with these signals passes."""
+    within = [sum(((F.col(signal) <= c).cast("int") for c in cuts), F.lit(0)) for signal, cuts in CUTOFFS.items()]
+    return F.least(*within)
+
+
+def certified_rules(good: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
+    """(stratum, certified): how many rules, from the loosest on, are proven to reject few good documents.
 
-    ``good`` holds (stratum, signals) of labelled good documents. The allowed share is dealt
-    equally to the signals, and the error probability equally to all tests (Bonferroni).
-    Strata with too few labels to prove anything get no cutoff.
+    ``good`` holds (stratum, passed) of labelled good documents. Strata with too few labels to prove
+    anything have 0.
     """
-    share = max_false_rejection / len(CUTOFFS)
-    grid = F.array(*[F.struct(F.lit(s).alias("signal"), F.lit(float(c)).alias("cutoff"), (F.col(s) > c).cast("long").alias("over"))
-                     for s, cuts in CUTOFFS.items() for c in cuts])
-    tests = (good.select("stratum", F.explode(grid).alias("t")).groupBy("stratum", "t.signal", "t.cutoff")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("t.over").alias("k")))
+    rejected = [F.count_if(F.col("passed") <= rule).alias(f"k{rule}") for rule in range(RULES)]
     strata = good.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
-    per_stratum = sum(len(cuts) for cuts in CUTOFFS.values())
-    error = (1 - confidence) / (per_stratum * F.greatest("strata", F.lit(1)))
-    return (tests.crossJoin(F.broadcast(strata)).where(binomial_tail(F.col("n"), F.col("k"), share) <= error)
-            .groupBy("stratum", "signal").agg(F.min("cutoff").alias("cutoff")))
+    error = (1 - confidence) / F.greatest("strata", F.lit(1))
+    proven = F.array(*[binomial_tail(F.col("n"), F.col(f"k{rule}"), max_false_rejection) <= error for rule in range(RULES)])
+    stop = F.array_position(proven, F.lit(False))
+    return (good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *rejected).crossJoin(F.broadcast(strata))
+            .select("stratum", F.when(stop == 0, RULES).otherwise(stop - 1).cast("int").alias("certified")))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                         max_false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
-    """Judge every document by base rules and by the certified cutoffs of its stratum.
+    """Judge every document by base rules and by the strictest rule certified for its stratum.
 
     ``labels`` (doc_id, quality 0 or 1) is the holdout. Base rules reject texts under 50 words
     or with over half of their words in repeated windows. Returns doc_id, the signals,
-    base_failed and kept. A null text has no words and fails. A null stratum is a stratum.
-    Ties with a cutoff are kept; repeated rows are judged alike; no labels mean no cutoffs;
-    no rows give no rows.
+    base_failed, kept and certified (rules in force). A null text has no words and fails. A null
+    stratum is a stratum. Ties with a cutoff are kept; repeated rows are judged alike; without
+    labels only the base rules hold; no rows give no rows.
     """
     configure(docs.sparkSession)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     signals = text_signals(docs.select("doc_id", "text", F.col(stratum).alias("stratum")), "stratum")
-    signals = materialize(signals.withColumn("base_failed", base_failed).withColumns(_shares()))
+    signals = signals.withColumn("base_failed", base_failed).withColumns(_shares())
+    signals = materialize(signals.withColumn("passed", rules_passed()))
     holdout = labels.where("quality = 1").select("doc_id").distinct()
     good = signals.where(~F.col("base_failed")).join(holdout, "doc_id", "left_semi")
-    cutoffs = (certified_cutoffs(good, max_false_rejection, confidence).groupBy("stratum")
-               .pivot("signal", list(CUTOFFS)).agg(F.first("cutoff"))
-               .select(F.col("stratum").alias("of"), *[F.col(s).alias(f"{s}_cutoff") for s in CUTOFFS]))
-    judged = signals.join(materialize(cutoffs), F.col("stratum").eqNullSafe(F.col("of")), "left")
-    passes = ~F.col("base_failed")
-    for s in CUTOFFS:
-        passes = passes & (F.col(s) <= F.coalesce(F.col(f"{s}_cutoff"), F.lit(float("inf"))))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", passes.alias("kept"), *CUTOFFS)
+    rules = materialize(certified_rules(good, max_false_rejection, confidence).withColumnRenamed("stratum", "of"))
+    judged = signals.join(rules, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn(
+        "certified", F.coalesce("certified", F.lit(0)))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & (F.col("passed") >= F.col("certified"))).alias("kept"), *CUTOFFS, "certified")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerline.llm.columns import bound
 from layerline.session import configure, materialize
 
 
@@ -41,6 +42,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
+RUN = 128
 SPAN = "struct<start:int,kind_no:int,end:int>"
 LEDGER = f"blob binary, rule_version string, spans array<{SPAN}>"
 
@@ -51,25 +53,37 @@ def rule_version(rules: tuple[Rule, ...]) -> str:
 
 
 def _spans(rule: Rule, kind_no: int, text: Column) -> Column:
-    """Spans of a rule's matches in code points, from the matches and the pieces between them."""
+    """Spans of a rule's matches in code points, from the matches and the pieces between them.
+
+    Places are summed up within runs of ``RUN`` matches and then over the runs, as an array that
+    grows match by match would be copied each time.
+    """
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     measured = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
     between = F.split(text, rule.pattern, -1)
     matches = F.zip_with(F.zip_with(found, measured, lambda f, m: F.struct(
         F.length(f).alias("size"), F.length(m).alias("measured"))), between, lambda m, b: F.struct(
-        m.size.alias("size"), m.measured.alias("measured"), F.length(b).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        m["size"].alias("size"), m.measured.alias("measured"), F.length(b).alias("gap")))
+    none = F.array().cast(f"array<{SPAN}>")
+    after = lambda at, m: at + m.gap + F.coalesce(m["size"], F.lit(0))
+
+    def spans_of(run: Column, at: Column) -> Column:
+        def step(state: Column, m: Column) -> Column:
+            span = F.struct((state.at + m.gap).alias("start"), F.lit(kind_no).alias("kind_no"), after(state.at, m).alias("end"))
+            return F.struct(after(state.at, m).alias("at"), F.when(m.measured >= rule.least, F.concat(state.spans, F.array(span)))
+                            .otherwise(state.spans).alias("spans"))
+
+        return F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), step, lambda state: state.spans)
 
-    def step(state: Column, m: Column) -> Column:
-        begin = state.at + m.gap
-        end = begin + F.coalesce(m["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(m.measured >= rule.least, F.concat(state.spans, F.array(span)))
-                        .otherwise(state.spans).alias("spans"))
+    def of_runs(runs: Column) -> Column:
+        ends = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), after))
+        starts = F.aggregate(ends, F.array(F.lit(0)), lambda so_far, n: F.concat(so_far, F.array(F.element_at(so_far, -1) + n)))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), spans_of))
 
-    spans = F.aggregate(matches, start, step, lambda state: state.spans)
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    runs = bound(matches, lambda all_of: F.transform(
+        F.sequence(F.lit(1), F.size(all_of), F.lit(RUN)), lambda first: F.slice(all_of, first, F.lit(RUN))))
+    return F.when(text.rlike(rule.pattern), bound(runs, of_runs)).otherwise(none)
 
 
 def scan_text(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -82,7 +96,7 @@ def scan_versions(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple
     """Scan new blobs and report on every version.
 
     ``docs`` has a doc_id per version and its text (null counts as empty). ``ledger``
-    (blob, rule_version, spans) holds what earlier runs scanned. Returns (versions,
+    (blob, rule_version, spans) holds what earlier runs scanned, each blob once or more. Returns (versions,
     additions): doc_id and spans of each version, and the rows to append to the ledger.
     Rows with one doc_id but different texts are scanned as the versions they are; their
     spans are reported on each of their rows. No rows give no rows.
@@ -93,7 +107,7 @@ def scan_versions(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple
     digest = F.unhex(F.sha2(F.col("text"), 256))
     versions = materialize(texts.select("doc_id", digest.alias("blob")))
     known = (ledger if ledger is not None else spark.createDataFrame([], LEDGER)).where(
-        F.col("rule_version") == version)
+        F.col("rule_version") == version).dropDuplicates(["blob"])
     unseen = (versions.groupBy("blob").agg(F.min("doc_id").alias("reader"))
               .join(known.select("blob"), "blob", "left_anti"))
     to_read = texts.join(unseen.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("reader")))
