@@ -28,8 +28,8 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set lang to the predicted language; drop null texts and texts without a letter, which have none."""
-    found = languages.with_languages(docs)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = languages.with_languages(docs, "__lang", "__score")
+    return found.where(F.col("__lang") != languages.UNKNOWN).withColumn("lang", F.col("__lang")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
