@@ -237,3 +237,10 @@ def run_sales_quality_report(spark: SparkSession, data_dir: str, run_ts: _dt.dat
     from layerline.plans.quality_reports import sales_quality_report
 
     return sales_quality_report(spark, silver(spark, data_dir, run_ts), lake(spark))
+
+
+def run_feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing day's data compared with the four weeks before it, from stored profiles of the export files."""
+    from layerline.plans.feed_health import feed_health, stored_profiles
+
+    return feed_health(stored_profiles(spark, invoice_lines(spark, data_dir), _store_of(spark, data_dir, "feed_profiles")))

@@ -499,3 +499,30 @@ g AS (SELECT year_month, customer_id, {_SEGMENT} AS to_segment FROM s),
 m AS (SELECT *, coalesce(lag(to_segment) OVER (PARTITION BY customer_id ORDER BY year_month), 'new') AS from_segment FROM g)
 SELECT year_month, from_segment, to_segment, count(*) AS customers FROM m GROUP BY ALL
 """)
+
+# Metrics of each landing date against those of the 28 days before it.
+FEED_HEALTH_REPORT_SQL = """
+WITH days AS (
+    SELECT CAST(landed_at AS DATE) AS landing_date, CAST(count(*) AS DOUBLE) AS lines,
+        count(*) FILTER (invoice_no IS NULL) / count(*) AS null_invoice_no,
+        count(*) FILTER (stock_code IS NULL) / count(*) AS null_stock_code,
+        count(*) FILTER (description IS NULL) / count(*) AS null_description,
+        count(*) FILTER (quantity IS NULL) / count(*) AS null_quantity,
+        count(*) FILTER (invoice_date IS NULL) / count(*) AS null_invoice_date,
+        count(*) FILTER (unit_price IS NULL) / count(*) AS null_unit_price,
+        count(*) FILTER (customer_id IS NULL) / count(*) AS null_customer_id,
+        count(*) FILTER (country IS NULL) / count(*) AS null_country,
+        CAST(avg(quantity) AS DOUBLE) AS mean_quantity, CAST(avg(unit_price) AS DOUBLE) AS mean_unit_price
+    FROM invoice_lines GROUP BY 1
+), metrics AS (
+    SELECT * FROM days UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE landing_date)))
+),
+compared AS (
+    SELECT *, avg(value) OVER w AS usual, min(value) OVER w AS lowest, max(value) OVER w AS highest
+    FROM metrics
+    WINDOW w AS (PARTITION BY metric ORDER BY landing_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT landing_date, metric, value, usual, lowest, highest,
+    value < lowest - 0.000001 OR value > highest + 0.000001 AS unusual
+FROM compared
+"""

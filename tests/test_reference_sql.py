@@ -57,6 +57,7 @@ CASES = [
     ("products_bought_together", sq.run_products_bought_together, ssql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("rfm_segment_migration", sq.run_rfm_segment_migration, ssql.RFM_SEGMENT_MIGRATION_SQL, False),
     ("return_origins", sq.run_return_origins, ssql.RETURN_ORIGINS_SQL, False),
+    ("feed_health_report", pl.run_feed_health_report, ssql.FEED_HEALTH_REPORT_SQL, False),
     ("sales_quality_report", pl.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
     ("passenger_silver_clean", pl.run_passenger_silver_clean, psql.PASSENGER_SILVER_SQL, False),
     ("passenger_gold_features", pl.run_passenger_gold_features, psql.PASSENGER_GOLD_SQL, False),
