@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerline.session import materialize
+
 
 def period_growth(
     df: DataFrame,
@@ -14,19 +16,42 @@ def period_growth(
     order: Sequence[str],
     partition: Sequence[str] = (),
     out_col: str = "growth_pct",
+    long_series: bool = False,
 ) -> DataFrame:
     """``100 (v - previous) / previous`` where previous is the prior row's value.
 
     The prior row is the preceding row in ``order`` (within ``partition``), even across
     a gap, and keeps its sign; growth is null for the first row and a zero base.
-    Meant for aggregated series: without ``partition`` the window is one task.
+    Meant for aggregated series: without ``partition`` the window is one task. A series too long
+    for that goes through ``with_previous``, by ``long_series``.
     """
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    prev = F.lag(F.col(value)).over(w)
+    columns = df.columns
+    if long_series and not partition:
+        df, prev = with_previous(df, value, order, "__previous"), F.col("__previous")
+    else:
+        w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
+        prev = F.lag(F.col(value)).over(w)
     growth = F.when(prev == 0, F.lit(None)).otherwise(
         F.try_divide((F.col(value) - prev) * F.lit(100.0), prev)
     )
-    return df.withColumn(out_col, growth.cast("double"))
+    return df.withColumn(out_col, growth.cast("double")).select(*[c for c in columns if c != out_col], out_col)
+
+
+def with_previous(df: DataFrame, value: str, order: Sequence[str], out_col: str) -> DataFrame:
+    """Add the value of the row before, in ``order`` over all rows, without bringing them into one task.
+
+    Rows are dealt to ranges of the order, and each range is a window of its own. The last row of
+    a range is carried over its border: these are as many rows as there are ranges. The ranges are
+    kept, as Spark may draw them differently when they are computed again.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    inside = Window.partitionBy("__range").orderBy(*order)
+    lasts = ranged.groupBy("__range").agg(F.max(F.struct(*order, F.col(value).alias("__value"))).alias("__last"))
+    carried = lasts.select(F.col("__range").alias("__of"), F.lag("__last.__value").over(Window.orderBy("__range")).alias("__carried"))
+    return (ranged.withColumns({"__row": F.row_number().over(inside), out_col: F.lag(value).over(inside)})
+            .join(F.broadcast(carried), F.col("__range") == F.col("__of"))
+            .withColumn(out_col, F.when(F.col("__row") == 1, F.col("__carried")).otherwise(F.col(out_col)))
+            .drop("__range", "__row", "__of", "__carried"))
 
 
 def first_per_key(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerline.operators import aggregates, cleaning, ordering, outcomes
+from layerline.operators.windows import period_growth
 from layerline.sources import tables
 
 
@@ -91,3 +92,12 @@ def test_catalog_create_replace_and_query(spark):
     counts = {r.table_name: r.rows for r in tables.table_row_counts(spark, ["operators_t", "operators_r",
                                                                           "operators_missing"]).collect()}
     assert counts == {"operators_t": 2, "operators_r": 2, "operators_missing": None}
+
+
+def test_growth_over_a_long_series_is_the_same_in_ranges(spark):
+    series = spark.range(5000).selectExpr("id * 7 % 5003 AS at", "IF(id % 11 = 0, NULL, IF(id % 13 = 0, 0, id % 97)) AS value").repartition(6)
+    whole = {r["at"]: r.growth_pct for r in period_growth(series, "value", ["at"]).collect()}
+    ranged = period_growth(series, "value", ["at"], long_series=True)
+    assert ranged.columns == ["at", "value", "growth_pct"]
+    assert {r["at"]: r.growth_pct for r in ranged.collect()} == whole
+    assert period_growth(series.limit(0), "value", ["at"], long_series=True).count() == 0
