@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from layerline.session import configure, materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+LEAST_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000  # about 80 MB of digests and ids
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ class DigestIndex:
     expected index fits one task (a digest and its id take about 40 bytes).
     """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, table: str, buckets: int = LEAST_BUCKETS):
         self.spark, self.table, self.buckets = configure(spark), table, buckets
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS")
@@ -70,7 +72,8 @@ class DigestIndex:
 
 def dedup_once(docs: DataFrame) -> DataFrame:
     """Decisions of ``DigestIndex.add`` for one closed set of documents; its index is removed again."""
-    index = DigestIndex(docs.sparkSession, f"digest_index_{uuid.uuid4().hex}")
+    buckets = max(LEAST_BUCKETS, -(-docs.count() // ROWS_PER_BUCKET))
+    index = DigestIndex(docs.sparkSession, f"digest_index_{uuid.uuid4().hex}", buckets)
     try:
         return materialize(index.add(docs))
     finally:
