@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from layerline.functions.numeric import round_half_away
 from layerline.jobs import pipelines
