@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerline.jobs.common import customers, invoice_lines, silver
 from layerline.operators import approx, quality
-from layerline.plans import sales, sales_reports, shopping_patterns
+from layerline.plans import customer_base, forecasts, sales, sales_reports, shopping_patterns
 
 
 def run_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +149,26 @@ def run_rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping_patterns.rfm_segment_migration(silver(spark, data_dir))
 
 
+def run_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it stood at month-end and with the lines that landed later."""
+    return customer_base.revenue_restatement(invoice_lines(spark, data_dir))
+
+
+def run_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of the last 7, 30 and 365 days, per day with sales."""
+    return customer_base.active_customers(silver(spark, data_dir))
+
+
+def run_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers by revenue, with running shares and ABC classes."""
+    return customer_base.revenue_concentration(silver(spark, data_dir))
+
+
+def run_daily_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretold orders of the latest 28 days, from the time before, and of the 28 days to come."""
+    return forecasts.daily_orders_forecast(silver(spark, data_dir))
+
+
 def run_country_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, net revenue and customers per country and month."""
     return sales_reports.country_monthly_metrics(silver(spark, data_dir))

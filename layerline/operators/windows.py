@@ -54,6 +54,24 @@ def with_previous(df: DataFrame, value: str, order: Sequence[str], out_col: str)
             .drop("__range", "__row", "__of", "__carried"))
 
 
+def running_total(df: DataFrame, value: str, order: Sequence[Column], total_col: str, position_col: str) -> DataFrame:
+    """Number the rows from 1 in ``order`` and add the sum of ``value`` up to and including each.
+
+    As in ``with_previous``, each range of the order is a window of its own; only the count and
+    the sum of each range are carried on to the next ones. ``order`` must leave no ties.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    inside = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(F.col("__range").alias("__of")).agg(F.count(F.lit(1)).alias("__rows"), F.sum(value).alias("__sum"))
+    carried = sums.select("__of", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__rows"),
+                          F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__sum"))
+    return (ranged.withColumns({position_col: F.count(F.lit(1)).over(inside), total_col: F.sum(value).over(inside)})
+            .join(F.broadcast(carried), F.col("__range") == F.col("__of"))
+            .withColumns({position_col: F.col(position_col) + F.col("__rows"), total_col: F.col(total_col) + F.col("__sum")})
+            .drop("__range", "__of", "__rows", "__sum"))
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],

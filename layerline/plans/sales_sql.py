@@ -526,3 +526,54 @@ SELECT landing_date, metric, value, usual, lowest, highest,
     value < lowest - 0.000001 OR value > highest + 0.000001 AS unusual
 FROM compared
 """
+
+REVENUE_RESTATEMENT_SQL = """
+WITH lines AS (
+  SELECT try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts,
+         CAST(quantity * unit_price AS DECIMAL(38, 3)) AS amount, min(landed_at) AS landed_at
+  FROM invoice_lines WHERE unit_price >= 0
+  GROUP BY invoice_no, stock_code, description, quantity, 1, unit_price, customer_id, country),
+months AS (
+  SELECT strftime(invoice_ts, '%Y-%m') AS year_month,
+         coalesce(CAST(sum(amount) FILTER (WHERE landed_at < date_trunc('month', invoice_ts) + INTERVAL 1 MONTH) AS DOUBLE), 0)
+           AS revenue_at_close,
+         coalesce(CAST(sum(amount) AS DOUBLE), 0) AS revenue,
+         count(*) FILTER (WHERE landed_at >= date_trunc('month', invoice_ts) + INTERVAL 1 MONTH) AS late_lines
+  FROM lines WHERE invoice_ts IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN revenue_at_close <> 0 THEN 100 * (revenue - revenue_at_close) / revenue_at_close END AS change_pct
+FROM months
+"""
+
+ACTIVE_CUSTOMERS_SQL = _on_silver("""
+WITH bought AS (SELECT DISTINCT customer_id, CAST(invoice_ts AS DATE) AS day
+                FROM silver WHERE NOT is_return AND invoice_ts IS NOT NULL)
+SELECT d.day, count(DISTINCT b.customer_id) FILTER (WHERE b.day > d.day - 7) AS active_7,
+       count(DISTINCT b.customer_id) FILTER (WHERE b.day > d.day - 30) AS active_30,
+       count(DISTINCT b.customer_id) AS active_365
+FROM (SELECT DISTINCT day FROM bought) d JOIN bought b ON b.day <= d.day AND b.day > d.day - 365
+GROUP BY 1
+""")
+
+REVENUE_CONCENTRATION_SQL = _on_silver("""
+WITH customers AS (SELECT customer_id, coalesce(sum(amount), 0) AS exact FROM silver WHERE NOT is_return GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER down AS position, sum(exact) OVER down AS running, sum(exact) OVER () AS total
+           FROM customers WINDOW down AS (ORDER BY exact DESC, customer_id))
+SELECT customer_id, CAST(exact AS DOUBLE) AS revenue, position,
+       CASE WHEN total <> 0 THEN CAST(running AS DOUBLE) / CAST(total AS DOUBLE) END AS running_share,
+       CASE WHEN total = 0 THEN NULL WHEN (running - exact) * 100 < total * 80 THEN 'A'
+            WHEN (running - exact) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+""")
+
+DAILY_ORDERS_FORECAST_SQL = _on_silver("""
+WITH sold AS (SELECT CAST(invoice_ts AS DATE) AS day, count(DISTINCT invoice_no) AS orders
+              FROM silver WHERE NOT is_return AND invoice_ts IS NOT NULL GROUP BY 1),
+span AS (SELECT min(day) AS first, max(day) AS last FROM sold),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+counted AS (SELECT day, coalesce(orders, 0) AS orders FROM days LEFT JOIN sold USING (day)),
+ahead AS (SELECT last + CAST(i AS INTEGER) AS day, CASE WHEN i <= 0 THEN last - 28 ELSE last END AS origin
+          FROM span, generate_series(-27, 28) AS g(i))
+SELECT a.day, coalesce(avg(c.orders) FILTER (WHERE dayofweek(c.day) = dayofweek(a.day)), avg(c.orders), 0) AS orders
+FROM ahead a LEFT JOIN counted c ON c.day <= a.origin AND c.day > a.origin - 182
+WHERE a.day IS NOT NULL GROUP BY 1
+""")

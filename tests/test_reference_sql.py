@@ -56,6 +56,10 @@ CASES = [
     ("price_history", sq.run_price_history, ssql.PRICE_HISTORY_SQL, False),
     ("products_bought_together", sq.run_products_bought_together, ssql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("rfm_segment_migration", sq.run_rfm_segment_migration, ssql.RFM_SEGMENT_MIGRATION_SQL, False),
+    ("revenue_restatement", sq.run_revenue_restatement, ssql.REVENUE_RESTATEMENT_SQL, False),
+    ("active_customers", sq.run_active_customers, ssql.ACTIVE_CUSTOMERS_SQL, False),
+    ("revenue_concentration", sq.run_revenue_concentration, ssql.REVENUE_CONCENTRATION_SQL, False),
+    ("daily_orders_forecast", sq.run_daily_orders_forecast, ssql.DAILY_ORDERS_FORECAST_SQL, False),
     ("return_origins", sq.run_return_origins, ssql.RETURN_ORIGINS_SQL, False),
     ("feed_health_report", pl.run_feed_health_report, ssql.FEED_HEALTH_REPORT_SQL, False),
     ("sales_quality_report", pl.run_sales_quality_report, ssql.SALES_QUALITY_REPORT_SQL, False),
