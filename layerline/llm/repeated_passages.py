@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A passage of ``min_words`` words is a window of hashes, one for each run of half as many words.
-Neighbouring windows with the same least hash form a chunk, so a text is cut at the same places
-wherever it stands, and text inserted before it shifts nothing. Windows that are equal have the
-same least hash, so only chunks whose least hash is in two documents can hold a passage. Where
-such chunks are equal everywhere, they are compared as a whole, else window by window.
+A gear hash rolls over the words of a text; each word shifts it on, so that it forgets words
+further back than about half a passage. A passage of ``min_words`` words is a window of such
+hashes, and a text is cut where the least hash of the window changes. So it is cut at the same
+places wherever it stands, and text inserted before it shifts nothing. Windows that are equal have
+the same least hash, so only chunks whose least hash is in two documents can hold a passage. Where
+such chunks are equal everywhere, they are compared by one digest, else window by window.
 """
 
 from __future__ import annotations
@@ -34,6 +35,20 @@ def over_runs(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.
     return values
 
 
+def gear_hashes(words: np.ndarray, shift: int) -> np.ndarray:
+    """The gear hash after each word: the one before, shifted left by ``shift`` bits, plus the word's own.
+
+    Bits shifted out are lost, so a hash depends on the last 64 / ``shift`` words only. Hashes over
+    1, 2, 4, ... words are put together until that many are covered.
+    """
+    hashes, covered = words, 1
+    while covered * shift < 64 and covered < len(words):
+        earlier = np.zeros_like(hashes)
+        earlier[covered:] = hashes[:-covered] << np.uint64(covered * shift)
+        hashes, covered = hashes + earlier, 2 * covered
+    return hashes
+
+
 def _join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _mixed(left * MIX + right)
 
@@ -44,12 +59,12 @@ class _Windows:
     def __init__(self, text: str, min_words: int):
         data = text.encode()
         words = word_hashes(data)
-        half = max(1, min_words // 2)
+        shift = -(-64 // max(1, min_words // 2))
+        reach = -(-64 // shift)
         self.n = max(0, len(words) - min_words + 1)
         if not self.n:
             return
-        hashes = over_runs(words, half, _join_hashes)
-        self.least = over_runs(hashes, min_words - half + 1, np.minimum)
+        self.least = over_runs(gear_hashes(words, shift)[reach - 1:], min_words - reach + 1, np.minimum)
         self.digest = over_runs(words, min_words, _join_hashes)
         self.before = np.append(np.uint64(0), np.cumsum(self.digest, dtype=np.uint64))
         raw = np.frombuffer(data, np.uint8)
