@@ -47,6 +47,12 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> int
     return rows
 
 
+def forget_earlier_rows(spark: SparkSession, name: str, location: str) -> None:
+    """Empty the folder in which ``replace_table`` left the rows that the table had before its latest ones."""
+    other = "b" if _location(spark, name).rstrip("/").endswith("/a") else "a"
+    spark.table(name).limit(0).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{other}")
+
+
 def create_table(spark: SparkSession, name: str, schema: str | T.StructType, location: str | None = None) -> None:
     """Create an empty typed Parquet table unless one of that name exists."""
     ddl = schema if isinstance(schema, str) else ", ".join(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerline.operators import aggregates, cleaning, ordering, outcomes
-from layerline.operators.windows import period_growth
+from layerline.operators.windows import period_growth, running_total
 from layerline.sources import tables
 
 
@@ -101,3 +101,17 @@ def test_growth_over_a_long_series_is_the_same_in_ranges(spark):
     assert ranged.columns == ["at", "value", "growth_pct"]
     assert {r["at"]: r.growth_pct for r in ranged.collect()} == whole
     assert period_growth(series.limit(0), "value", ["at"], long_series=True).count() == 0
+
+
+def test_running_total_over_many_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(3000).selectExpr("id", "CAST(id * 37 % 101 AS DECIMAL(18,3)) AS v").repartition(5)
+        rows = running_total(df, "v", [F.desc("v"), F.asc("id")], "total", "position").orderBy("position").collect()
+        assert running_total(df.limit(0), "v", [F.asc("id")], "total", "position").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    total = 0
+    for n, (v, i) in enumerate(sorted((-(i * 37 % 101), i) for i in range(3000)), 1):
+        total -= v
+        assert (rows[n - 1].position, rows[n - 1].id, rows[n - 1].total) == (n, i, total)
