@@ -151,9 +151,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     pieces = members.where("equal").drop("least", "equal").unionByName(windows)
 
     place = F.struct("doc_id", "at", "before")
-    holders = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first.doc_id < last.doc_id")
-    found = pieces.join(holders, "digest").withColumn(
+    holders = materialize(pieces.groupBy("digest").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")).where("first.doc_id < last.doc_id"))
+    # A digest with over a thousandth of the pieces is dealt to several tasks; there are under 1000 of them.
+    total = F.broadcast(holders.agg(F.sum("n").alias("total")))
+    common = F.broadcast(holders.crossJoin(total).where("n * 1000 > total").select(
+        "digest", F.ceil(F.col("n") * 1000 / F.col("total")).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    split = pieces.join(common, "digest", "left").withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), parts)).drop("parts")
+    copied = holders.join(common, "digest", "left").select(
+        "digest", "first", "last", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"))
+    found = split.join(copied, ["digest", "part"]).withColumn(
         "other", F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("last")).otherwise(F.col("first")))
     # Two pieces with equal distances, in words and in sums of digests, have equal text between them.
     passages = found.groupBy(
