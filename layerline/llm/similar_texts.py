@@ -1,8 +1,10 @@
-"""Jaccard join of near-duplicate texts over word shingles, with MinHash LSH in bands.
+"""Jaccard join of near-duplicate texts over word shingles, with a MinHash LSH forest.
 
-Each text gets a signature of MinHash values, cut into bands, here called trees. The bands are
-as long as they can be while they find the wanted share of pairs at the threshold. Texts with an
-equal band (prefix) are candidates; their whole shingle sets decide.
+Each text has a signature of MinHash values in every tree of the forest. Sorted signatures are the
+tree's prefix trie: texts below one node share a prefix. Matching starts at the longest prefixes,
+which few unlike texts share. Neighbours in the sorted tries show how alike the linked texts are,
+and the prefixes are shortened until the trees find the wanted share of such links. Texts below a
+common node are then candidates; their whole shingle sets decide.
 
 Texts of the same words are one class from the start. Large groups under a prefix are cut into
 blocks and compared block by block inside tasks, which return link counts and a spanning
@@ -24,7 +26,8 @@ from layerline.session import materialize
 
 SHINGLE_WORDS = 5
 TREES = 12
-LONGEST_PREFIX = 8
+LONGEST_PREFIX = 6
+VALUES = TREES * LONGEST_PREFIX
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 2_000_000
 SLICE = 1 << 22
@@ -39,10 +42,10 @@ def id_or_text_id() -> Column:
     return F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
 
 
-def prefix_length(threshold: float, recall: float) -> int:
-    """The longest band with which the trees find ``recall`` of the pairs at ``threshold``."""
+def prefix_length(similarity: float, recall: float) -> int:
+    """The longest prefix with which the trees find ``recall`` of the pairs of this similarity."""
     length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold ** length) ** TREES < recall:
+    while length > 1 and 1 - (1 - similarity ** length) ** TREES < recall:
         length -= 1
     return length
 
@@ -92,28 +95,73 @@ def _signature(shingle: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sign(length: int):
-    factors = np.random.default_rng(11).integers(0, 1 << 63, TREES * length, np.uint64) * np.uint64(2) + np.uint64(1)
+def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of each text's words, their number, and its signature: 16 bits a value, tree after tree."""
+    factors = np.random.default_rng(11).integers(0, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
+    for batch in batches:
+        words, sizes, signatures = [], [], []
+        for text in batch.column(1):
+            hashes = word_hashes((text.as_py() or "").encode())
+            words.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
+            sizes.append(len(hashes))
+            signatures.append(_mixed(_signature(shingles(hashes), factors)).astype(np.uint16).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(words, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
+             batch.column(2)], ["doc_id", "words", "n_words", "signature", "given_id"])
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _prefixes(length: int) -> Column:
+    """A hash of the first ``length`` signature values in every tree."""
+    return F.array(*[F.xxhash64(F.substring("signature", 2 * LONGEST_PREFIX * t + 1, 2 * length)) for t in range(TREES)])
+
+
+def _neighbours(length: int, threshold: float):
+    """Likeness of neighbours below one node of a sorted trie: how many may be links, and the least alike of them."""
+    doubt = 2 * (threshold * (1 - threshold) / VALUES) ** 0.5
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, pairs, last = 1.0, 0, None
         for batch in batches:
-            words, sizes, prefixes = [], [], []
-            for text in batch.column(1):
-                hashes = word_hashes((text.as_py() or "").encode())
-                words.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                sizes.append(len(hashes))
-                parts = _signature(shingles(hashes), factors).reshape(TREES, length)
-                prefix = np.zeros(TREES, np.uint64)
-                for column in parts.T:
-                    prefix = _mixed(prefix * BASE + column)
-                prefixes.append(prefix.view(np.int64))
-            flat = pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)]))
-            offsets = pa.array(np.arange(len(prefixes) + 1, dtype=np.int32) * TREES)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.binary()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat),
-                 batch.column(2)], ["doc_id", "words", "n_words", "prefixes", "given_id"])
-
-    return sign
+            if not len(batch):
+                continue
+            nodes = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()], axis=1)
+            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, VALUES)
+            if last:
+                nodes, values = np.concatenate([last[0], nodes]), np.concatenate([last[1], values])
+            equal = (values[1:] == values[:-1]).sum(axis=1)[(nodes[1:] == nodes[:-1]).all(axis=1)]
+            alike = (equal - length) / (VALUES - length)  # the shared prefix itself says nothing
+            alike = alike[alike >= threshold - doubt]
+            least, pairs, last = min([least, *alike]), pairs + len(alike), (nodes[-1:], values[-1:])
+        yield pa.RecordBatch.from_arrays([pa.array([least]), pa.array([pairs], pa.int64())], ["least", "pairs"])
+
+    return compare
+
+
+def matched_prefixes(texts: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, int]:
+    """(doc_id, n_words, tree, prefix) of all texts that share a prefix with another, and the prefixes' length.
+
+    ``texts`` has doc_id, n_words and signature. The prefixes are shortened until the trees find
+    ``recall`` of the links as unlike as the least alike neighbours seen, and at most until they
+    find that share of links at ``threshold``. Only as many neighbours count as evidence as show
+    that less alike links are rarer than the share that may be missed.
+    """
+    shortest, length = prefix_length(threshold, recall), LONGEST_PREFIX
+    while True:
+        leaves = texts.select("doc_id", "n_words", "signature", F.posexplode(_prefixes(length)).alias("tree", "prefix"))
+        shared = leaves.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tree", "prefix")
+        if length == shortest:
+            return materialize(leaves.drop("signature").join(shared, ["tree", "prefix"])), length
+        matched = materialize(leaves.join(shared, ["tree", "prefix"]))
+        # Ordered by doc_id last, so that many equal signatures are dealt to several tasks.
+        order = ["tree", "prefix", F.substring("signature", F.col("tree") * 2 * LONGEST_PREFIX + 1, F.lit(2 * LONGEST_PREFIX)), "doc_id"]
+        seen = (matched.repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "prefix", "signature")
+                .mapInArrow(_neighbours(length, threshold), "least double, pairs bigint")
+                .agg(F.min("least").alias("least"), F.sum("pairs").alias("pairs")).first())
+        enough = (seen.pairs or 0) * (1 - recall) >= 3
+        needed = prefix_length(max(seen.least, threshold), recall) if enough else shortest
+        if needed >= length:
+            return matched.drop("signature"), length
+        length = needed
 
 
 def _links(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -235,17 +283,13 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     doc_id counts under a number made from its text (``id_or_text_id``). No rows give no rows.
     """
     small_batches(docs.sparkSession)
-    length = prefix_length(threshold, recall)
     signed = materialize(docs.select(id_or_text_id().alias("id"), "text", "doc_id").mapInArrow(
-        _sign(length), "doc_id bigint, words binary, n_words bigint, prefixes array<bigint>, given_id bigint"))
+        _sign, "doc_id bigint, words binary, n_words bigint, signature binary, given_id bigint"))
     copies = materialize(signed.groupBy("words").agg(
-        F.min(F.struct("doc_id", "n_words", "prefixes")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
+        F.min(F.struct("doc_id", "n_words", "signature")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
         .select("words", "n_copies", "first.*"))
-    firsts = copies.select("doc_id", "n_words", "prefixes")
-
-    leaves = firsts.select("doc_id", "n_words", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = leaves.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tree", "prefix")
-    members = materialize(leaves.join(shared, ["tree", "prefix"]))
+    members, length = matched_prefixes(copies.select("doc_id", "n_words", "signature"), threshold, recall)
+    firsts = copies.select("doc_id", _prefixes(length).alias("prefixes"))
     with_prefixes = members.join(firsts.select("doc_id", "prefixes"), "doc_id")
     # A group whose members all share an earlier prefix too holds no pair of its own.
     spread = [F.min(F.col("prefixes")[t]) == F.max(F.col("prefixes")[t]) for t in range(TREES)]
