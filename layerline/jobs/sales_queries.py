@@ -144,6 +144,11 @@ def run_next_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping_patterns.next_purchase_scores(silver(spark, data_dir))
 
 
+def run_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet, best first."""
+    return shopping_patterns.product_recommendations(silver(spark, data_dir))
+
+
 def run_rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move between RFM segments each month."""
     return shopping_patterns.rfm_segment_migration(silver(spark, data_dir))

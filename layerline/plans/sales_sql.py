@@ -478,6 +478,26 @@ FROM (SELECT * FROM silver WHERE is_return) r
 ASOF LEFT JOIN sold s ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.invoice_ts > s.invoice_ts
 """)
 
+PRODUCT_RECOMMENDATIONS_SQL = _on_silver("""
+WITH sold AS (
+  SELECT customer_id, stock_code, invoice_ts, invoice_no, coalesce(country, '') AS market FROM silver
+  WHERE NOT is_return AND invoice_ts IS NOT NULL AND stock_code IS NOT NULL),
+past AS (SELECT * FROM sold WHERE invoice_ts <= (SELECT max(invoice_ts) FROM sold) - INTERVAL 2160 HOUR),
+bought AS (SELECT DISTINCT customer_id, stock_code FROM past),
+homes AS (
+  SELECT customer_id, market FROM past WHERE customer_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY invoice_ts, invoice_no, market) = 1),
+codes AS (SELECT stock_code, count(*) FILTER (customer_id <> 0) AS buyers FROM bought GROUP BY 1),
+local AS (SELECT market, stock_code, count(*) AS local_buyers FROM bought JOIN homes USING (customer_id) GROUP BY ALL)
+SELECT h.customer_id, CAST(row_number() OVER (PARTITION BY h.customer_id ORDER BY
+         coalesce(l.local_buyers, 0) * (SELECT count(*) FROM homes) + 200 * c.buyers DESC, c.stock_code) AS INTEGER) AS rank,
+       c.stock_code
+FROM homes h CROSS JOIN codes c
+LEFT JOIN local l ON l.market = h.market AND l.stock_code = c.stock_code
+ANTI JOIN bought b ON b.customer_id = h.customer_id AND b.stock_code = c.stock_code
+QUALIFY rank <= 10
+""")
+
 RFM_SEGMENT_MIGRATION_SQL = _on_silver(f"""
 WITH months AS (
   SELECT strftime(invoice_ts, '%Y-%m') AS year_month, max(invoice_ts) AS latest FROM silver

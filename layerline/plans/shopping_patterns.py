@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.functions.timestamps import days_between, year_month
 from layerline.operators.models import logistic_probability
+from layerline.operators.windows import running_total
 from layerline.plans.sales import ANONYMOUS_CUSTOMER, rfm_scores
 from layerline.plans.sales_reports import segment_of
 from layerline.session import materialize
@@ -120,6 +121,55 @@ def next_purchase_scores(sales: DataFrame, days: int = 90, learn_periods: int =
     return wanted.select("customer_id", logistic_probability(model).alias("probability"))
 
 
+def _first_missing(positions: Column, n: int) -> Column:
+    """The first ``n`` positive numbers that are not among ``positions``."""
+    return F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), F.size(positions) + F.lit(n).cast("long")), positions), 1, n)
+
+
+def product_recommendations(sales: DataFrame, days: int = 90, n: int = 10, prior_customers: int = 200) -> DataFrame:
+    """The ``n`` products each customer is most likely to buy next, of those they have not bought yet.
+
+    Products rank by the share of customers in the customer's own country who bought them. Small
+    countries have few customers, so each counts as if ``prior_customers`` more had bought like
+    customers everywhere. The home country is that of the first purchase. Only purchases up to
+    ``days`` days before the latest one count, so that the days since then can prove the choice.
+    Returns and the anonymous customer get no recommendations; products that only the latter
+    bought come last. Equal shares are ordered by stock code.
+
+    Products are ranked once for each country and once for all, and a customer takes the first
+    places of both rankings that they have not bought. So no customer meets the whole catalogue;
+    what is gathered for one is at most the products they bought.
+    """
+    sold = sales.where(~F.col("is_return") & F.col("invoice_ts").isNotNull() & F.col("stock_code").isNotNull())
+    latest = sold.agg(F.max("invoice_ts").alias("latest"))
+    first = F.struct("invoice_ts", "invoice_no", F.coalesce("country", F.lit("")).alias("market"))
+    bought = materialize(sold.crossJoin(F.broadcast(latest))
+                         .where(F.timestamp_diff("SECOND", F.col("invoice_ts"), F.col("latest")) >= days * 86400)
+                         .groupBy("customer_id", "stock_code").agg(F.min(first).alias("first")))
+    named = F.col("customer_id") != ANONYMOUS_CUSTOMER
+    homes = bought.where(named).groupBy("customer_id").agg(F.min("first").getField("market").alias("market"))
+    everywhere = running_total(bought.groupBy("stock_code").agg(F.count_if(named).alias("buyers")), "buyers",
+                               [F.col("buyers").desc(), F.col("stock_code")], "buyers_so_far", "place").drop("buyers_so_far")
+    known = bought.where(named).select("customer_id", "stock_code").join(homes, "customer_id")
+    # The share times what is equal for all products of a country, so that whole numbers are compared.
+    score = F.col("local_buyers") * F.col("customers") + prior_customers * F.col("buyers")
+    in_market = Window.partitionBy("market").orderBy(F.col("score").desc(), "stock_code")
+    local = materialize(known.groupBy("market", "stock_code").agg(F.count(F.lit(1)).alias("local_buyers"))
+                        .join(everywhere, "stock_code").crossJoin(F.broadcast(homes.agg(F.count(F.lit(1)).alias("customers"))))
+                        .select("market", "stock_code", "place", score.alias("score"))
+                        .withColumn("local_place", F.row_number().over(in_market).cast("long")))
+    taken = materialize(known.join(local, ["market", "stock_code"]).groupBy("customer_id", "market").agg(
+        F.collect_list("place").alias("places"), F.collect_list("local_place").alias("local_places")))
+    near = taken.select("customer_id", "market", F.explode(_first_missing(F.col("local_places"), n)).alias("local_place")).join(
+        local, ["market", "local_place"]).select("customer_id", "stock_code", "score")
+    far = taken.select("customer_id", "market", F.explode(_first_missing(F.col("places"), n)).alias("place")).join(
+        everywhere, "place").join(local.select("market", "stock_code", "score"), ["market", "stock_code"], "left").select(
+        "customer_id", "stock_code", F.coalesce("score", prior_customers * F.col("buyers")).alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "stock_code")
+    return near.union(far).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "customer_id", "rank", "stock_code")
+
+
 def rfm_segment_migration(sales: DataFrame) -> DataFrame:
     """Customers per month by their RFM segment at its end and at the end of the month before.
 

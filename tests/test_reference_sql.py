@@ -55,6 +55,7 @@ CASES = [
     ("basket_size_distribution", sq.run_basket_size_distribution, ssql.BASKET_SIZE_DISTRIBUTION_SQL, False),
     ("price_history", sq.run_price_history, ssql.PRICE_HISTORY_SQL, False),
     ("products_bought_together", sq.run_products_bought_together, ssql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("product_recommendations", sq.run_product_recommendations, ssql.PRODUCT_RECOMMENDATIONS_SQL, False),
     ("rfm_segment_migration", sq.run_rfm_segment_migration, ssql.RFM_SEGMENT_MIGRATION_SQL, False),
     ("revenue_restatement", sq.run_revenue_restatement, ssql.REVENUE_RESTATEMENT_SQL, False),
     ("active_customers", sq.run_active_customers, ssql.ACTIVE_CUSTOMERS_SQL, False),

@@ -1,6 +1,8 @@
 """How well next purchases are foretold, and that nothing later leaks into the scores."""
 
 import os
+from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerline.jobs.common import silver
 from layerline.operators.models import logistic_probability
-from layerline.plans.shopping_patterns import next_purchase_scores
+from layerline.plans.shopping_patterns import next_purchase_scores, product_recommendations
 from layerline.session import materialize
 
 
@@ -34,6 +36,29 @@ def test_next_purchases_are_foretold_from_earlier_lines_only(spark, data_root):
     assert {r.customer_id: r.probability for r in next_purchase_scores(blind).collect()} == pytest.approx(before, abs=1e-6)
 
 
+def test_recommended_products_are_bought_later(spark, data_root):
+    """At least 80 % as many hits as the ten most widely bought products that the customer lacks."""
+    lines = materialize(silver(spark, os.path.join(data_root, "sf0.1")).where(
+        "invoice_ts IS NOT NULL AND stock_code IS NOT NULL AND NOT is_return"))
+    cutoff, latest = lines.select(F.max("invoice_ts") - F.expr("INTERVAL 2160 HOURS"), F.max("invoice_ts")).first()
+    before, after = {}, {}
+    for r in lines.groupBy("customer_id", "stock_code", (F.col("invoice_ts") <= F.lit(cutoff)).alias("early")).count().collect():
+        (before if r.early else after).setdefault(r.customer_id, set()).add(r.stock_code)
+    buyers = Counter(code for customer, codes in before.items() if customer for code in codes)
+    common = [code for code, _ in buyers.most_common()]
+    got = {}
+    for r in product_recommendations(lines).orderBy("customer_id", "rank").collect():
+        got.setdefault(r.customer_id, []).append(r.stock_code)
+    assert set(got) == set(before) - {0} and all(not before[c] & set(codes) for c, codes in got.items())
+    hits = sum(len(after.get(c, set()) & set(codes)) for c, codes in got.items())
+    plain = sum(len(after.get(c, set()) & set(islice((x for x in common if x not in before[c]), 10))) for c in got)
+    assert hits >= 0.8 * plain > 0, (hits, plain)
+
+    blind = lines.where((F.col("invoice_ts") <= F.lit(cutoff)) | (F.col("invoice_ts") == F.lit(latest)))
+    assert {tuple(r) for r in product_recommendations(blind).collect()} == {
+        (c, i + 1, code) for c, codes in got.items() for i, code in enumerate(codes)}
+
+
 def test_next_purchases_without_history(spark, data_root):
     lines = silver(spark, os.path.join(data_root, "sf0.001"))
     assert next_purchase_scores(lines.where("false")).count() == 0
