@@ -11,12 +11,19 @@ from layerline.plans.sales_pipeline import PUBLISHED_SALES_TABLES, publish_sales
 from layerline.sources.files import parquet_scan, parquet_sink
 from layerline.sources.tables import forget_earlier_rows
 
+BROADCAST_REQUESTS = 2_000_000  # some 16 bytes each in every executor
 LAYERS = {"bronze": None, "silver": ANONYMOUS_CUSTOMER}  # what takes the place of an erased customer
 
 
+def lookup(requested: DataFrame, customers: int) -> DataFrame:
+    """The distinct requested ids; sent to all executors unless very many, so that no stored table is shuffled to find them."""
+    ids = requested.select("customer_id").distinct()
+    return F.broadcast(ids) if customers <= BROADCAST_REQUESTS else ids
+
+
 def without_customers(lines: DataFrame, requested: DataFrame, instead: int | None) -> DataFrame:
-    """``lines`` with ``instead`` for each customer_id among ``requested``; all else stays, repeated lines too."""
-    ids = requested.select(F.col("customer_id").alias("__requested")).distinct()
+    """``lines`` with ``instead`` for each customer_id among the distinct ids ``requested``; all else stays, repeated lines too."""
+    ids = requested.select(F.col("customer_id").alias("__requested"))
     kept = F.when(F.col("__requested").isNull(), F.col("customer_id")).otherwise(F.lit(instead).cast("bigint"))
     return lines.join(ids, F.col("customer_id") == F.col("__requested"), "left").withColumn("customer_id", kept).select(lines.columns)
 
@@ -38,6 +45,7 @@ def erase_customers(spark: SparkSession, lake: Lake, requested: DataFrame, datab
     counts_path = lake.table("audit", "erased_rows")
 
     if not stage_done(spark, lake, "erasure_prepared", key):
+        requested = lookup(requested, sums[0])
         stored = {"bronze": parquet_scan(spark, bronze)} | {t: spark.table(f"{database}.{t}") for t in PUBLISHED_SALES_TABLES}
         erased = [(t, df.join(requested, "customer_id", "left_semi").count() if "customer_id" in df.columns else 0)
                   for t, df in stored.items()]
