@@ -162,7 +162,8 @@ class SalesStore:
             {"k1": k1, "k2": k2, "year_month": F.date_format("invoice_ts", "yyyy-MM")})
         lines = materialize(sales.clean_lines(keyed, run_ts, "k1", "k2", "year_month"))
         brought = [r.year_month for r in lines.select("year_month").distinct().collect()]
-        known = self.months("sales", before, brought).select("k1", "k2")
+        # Sorted and merged by the tasks: as few columns of the history, the keys would be taken for small and broadcast.
+        known = self.months("sales", before, brought).select("k1", "k2").hint("merge")
         return lines.join(known, ["k1", "k2"], "left_anti")
 
     def _write_months(self, name: str, rows: DataFrame, part: str) -> None:

@@ -15,6 +15,7 @@ from layerline.sources.files import read_table
 from layerline.sources.tables import LoadValidationError
 from layerline.streaming import sales_store
 from layerline.streaming.sales_store import SalesStore, month_report, quarters, version_changes, years
+from tests.test_plans import plan_text
 
 RUN = dt.datetime(2024, 2, 1)
 
@@ -129,3 +130,11 @@ def test_checked_writes_notice_one_changed_value(spark, monkeypatch):
     assert digest(rows) == digest(rows.repartition(3)) and len({digest(rows), digest(swapped), digest(rows.distinct())}) == 3
     with pytest.raises(LoadValidationError):
         checked.write_checked(rows, tempfile.mkdtemp(prefix="run-"), only=F.col("n") == 1)
+
+
+def test_stored_keys_are_not_broadcast(spark):
+    store = SalesStore(spark, tempfile.mkdtemp(prefix="run-"))
+    store.merge(_lines(spark, *FIRST), "first", RUN, write_marts=False)
+    new = store._new_lines(_lines(spark, *SECOND), store.versions()[-1], RUN)
+    assert "Broadcast" not in plan_text(new)
+    assert new.count() == 2
