@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+SCAN_SETTING, SCAN_MB = "spark.sql.files.maxPartitionBytes", 32
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs rely on.
@@ -14,10 +16,15 @@ def configure(spark: SparkSession) -> SparkSession:
     Timestamps in the data carry no zone, and ``ingested_at`` / ``processed_at`` are
     wall-clock stamps, so the session zone is fixed to UTC. AQE re-plans shuffles at
     runtime (coalescing small partitions, splitting skewed ones).
+
+    Dropping repeated lines keeps the distinct lines of a scan task in memory, where they
+    take some 16 times their size in Parquet. So tasks read at most ``SCAN_MB`` each.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    spark.conf.set(SCAN_SETTING, str(min(in_bytes(spark.conf.get(SCAN_SETTING)), SCAN_MB << 20)))
     return spark
 
 
