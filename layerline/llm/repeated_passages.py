@@ -23,6 +23,8 @@ from layerline.session import materialize
 
 SUMS = (1 << 62) - 1
 PIECES = "doc_id bigint, digest bigint, at int, windows int, before bigint, start int, end int"
+# All single windows of a text in one row, which takes a third of the space of a row for each.
+WINDOWS = "doc_id bigint, digest array<bigint>, at array<int>, before array<bigint>, start array<int>, end array<int>"
 
 
 def over_runs(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -115,9 +117,14 @@ def _single_windows(min_words: int):
                     if w.n:
                         least = wanted.values.to_numpy(zero_copy_only=False).view(np.uint64)
                         place = np.flatnonzero(np.isin(w.least, least))
-                        rows.append((np.full(len(place), doc_id), *w.pieces(place, place, w.digest[place])))
+                        digest, at, _, *rest = w.pieces(place, place, w.digest[place])
+                        rows.append((doc_id, digest, at, *rest))
                 if rows:
-                    yield _batch(list(zip(*rows)), PIECES)
+                    ids, *lists = zip(*rows)
+                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids, pa.int64()), *[pa.array(c, pa.list_(kind)) for c, kind in zip(lists, kinds)]],
+                        ["doc_id", "digest", "at", "before", "start", "end"])
 
     return split
 
@@ -147,8 +154,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     wanted = members.where("NOT equal").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("least").alias("wanted"))
     windows = materialize(
         texts.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
-        .mapInArrow(_single_windows(min_words), PIECES))
-    pieces = members.where("equal").drop("least", "equal").unionByName(windows)
+        .mapInArrow(_single_windows(min_words), WINDOWS))
+    single = windows.select("doc_id", F.inline(F.arrays_zip("digest", "at", "before", "start", "end"))).withColumn("windows", F.lit(1))
+    pieces = members.where("equal").drop("least", "equal").unionByName(single)
 
     place = F.struct("doc_id", "at", "before")
     holders = materialize(pieces.groupBy("digest").agg(

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 SCAN_SETTING, SCAN_MB = "spark.sql.files.maxPartitionBytes", 32
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -63,7 +64,15 @@ def materialize(df):
     """Cut the lineage of a small intermediate table that several branches reuse.
 
     A reliable checkpoint in the shared folder: the table is computed once, survives
-    the loss of an executor, and later plans read it instead of recomputing.
+    the loss of an executor, and later plans read it instead of recomputing. The shuffle
+    files that led to it are removed at once, not at some later garbage collection.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # A new DataFrame, as one keeps the setting it was made under.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
