@@ -8,6 +8,8 @@ Training and scoring are distributed Spark ML stages; nothing is collected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 NUMERIC_FEATURES = ("pclass", "age", "sibsp", "parch", "fare", "family_size")
 CATEGORY_FEATURES = ("sex", "embarked", "title")
 HASHED_FEATURES = 256
+ROWS_PER_TASK = 50_000
 
 
 def passenger_features(df: DataFrame) -> DataFrame:
@@ -46,10 +49,19 @@ def survival_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[imputer, hasher, assembler, model])
 
 
+def training_rows(train: DataFrame) -> DataFrame:
+    """Features of the passengers with a known outcome, at some ``ROWS_PER_TASK`` to a task.
+
+    Training keeps a number for every hashed feature of a row, which takes some 3 KB. Tasks
+    sized by the bytes of the manifest would each read a large part of that.
+    """
+    labelled = passenger_features(train).where(F.col("label").isNotNull())
+    return labelled.repartition(max(1, math.ceil(labelled.count() / ROWS_PER_TASK)), "passenger_id")
+
+
 def train_survival_model(train: DataFrame, seed: int = 7) -> PipelineModel:
     """Fit on passengers with a known outcome."""
-    labelled = passenger_features(train).where(F.col("label").isNotNull())
-    return survival_pipeline(seed).fit(labelled)
+    return survival_pipeline(seed).fit(training_rows(train))
 
 
 def score_passengers(model: PipelineModel, people: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from layerline.plans import classifier
 from layerline.plans.classifier import survival_classifier
 from layerline.sources.files import read_table
 
@@ -23,3 +24,12 @@ def test_held_out_accuracy(spark, data_root):
     assert r.accuracy >= 0.70
     assert r.accuracy > max(r.positive_share, 1 - r.positive_share)
     assert 0.0 <= r.pmin and r.pmax <= 1.0 and r.inconsistent == 0
+
+
+def test_training_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "ROWS_PER_TASK", 100)
+    people = spark.range(1000).selectExpr(
+        "id AS passenger_id", "if(id < 950, 1, null) AS survived", "3 AS pclass", "'Doe, Mr. A' AS name", "'male' AS sex",
+        "30D AS age", "0 AS sibsp", "0 AS parch", "8D AS fare", "'S' AS embarked")
+    sizes = classifier.training_rows(people).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 950 and len(sizes) == 10 and max(r["count"] for r in sizes) < 200
