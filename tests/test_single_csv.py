@@ -62,6 +62,27 @@ def test_empty_table_and_unreadable_record(spark):
         read_single_csv(spark, path, empty.schema).collect()
 
 
+def test_stray_quotes_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for i, bad in enumerate(['a"b"', '"a"b', '"a" ']):
+        path = os.path.join(folder, f"{i}.csv")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(f"n,t\n1,a\n2,{bad}\n")
+        with pytest.raises(Exception, match="cannot read record 2"):
+            read_single_csv(spark, path, spark.createDataFrame([], "n int, t string").schema).collect()
+
+
+def test_few_records_are_shuffled_when_a_file_is_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "notes.csv")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = lambda: set(disk.getAllFiles().mkString(" ").split())
+    write_single_csv(spark.range(40000).selectExpr("id", "id || chr(10) || repeat('x', 50) AS t"), path, ["id"])
+    before = names()
+    assert csv_records(spark, path).count() == 40001
+    moved = sum(os.path.getsize(f) for f in names() - before if f.endswith(".data") and os.path.exists(f))
+    assert moved < os.path.getsize(path) / 100
+
+
 def test_digest_of_written_rows(spark):
     df = spark.range(1000).selectExpr("id", "if(id % 2 = 0, null, '') AS t").repartition(5)
     written = write_single_csv(df, os.path.join(tempfile.mkdtemp(prefix="run-"), "d.csv"), ["id"])
