@@ -28,7 +28,9 @@ def passenger_quality_check(spark: SparkSession, raw: DataFrame, lake: Lake) ->
 def sales_quality_report(spark: SparkSession, silver: DataFrame, lake: Lake) -> DataFrame:
     """Quality score of the silver lines; also writes per-column completeness against the
     95 % target, the columns holding nulls, and a numeric summary of quantity, unit
-    price and amount."""
+    price and amount. The lines are stored first, so they are cleaned once for all reports."""
+    parquet_sink(silver, lake.table("work", "quality_lines"))
+    silver = parquet_scan(spark, lake.table("work", "quality_lines"), silver.schema)
     written = _write_all(spark, lake, "sales", {
         "quality_score": quality.quality_score(silver),
         "column_completeness": quality.column_completeness(silver, target=95.0),

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from layerline.jobs.common import silver
 from layerline.plans.lake import Lake
 from layerline.plans.quality_reports import passenger_quality_check, sales_quality_report
@@ -18,3 +20,16 @@ def test_quality_reports_write_their_companions(spark, data_root):
     assert score.columns == 11 and score.grade is not None
     assert spark.read.parquet(lake.table("quality", "sales_column_completeness")).count() == 11
     assert spark.read.parquet(lake.table("quality", "sales_numeric_summary")).count() == 3
+
+
+def test_sales_quality_report_cleans_each_line_once(spark, data_root):
+    lines = silver(spark, os.path.join(data_root, "sf0.001"))
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(country):
+        cleaned.add(1)
+        return country
+
+    score = sales_quality_report(spark, lines.withColumn("country", counted("country")), Lake(tempfile.mkdtemp(prefix="run-")))
+    assert cleaned.value == score.first().rows
