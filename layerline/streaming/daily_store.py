@@ -124,7 +124,6 @@ def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, me
 
     fresh = fresh_lines(spark, keyed_lines(raw_lines), store, merge_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(fresh.select("k1", "k2", "day", "month", "merge_id"), store, "seen")
         clean = sales.clean_lines(fresh, None, "landed_on", "day", "month", "merge_id").where(F.col("day").isNotNull())
         _write(new_members(spark, clean, store, merge_id), store, "members")
         revenue = clean.groupBy("day", "landed_on", "merge_id").agg(F.sum("amount").cast("decimal(38,3)").alias("revenue"))
@@ -132,6 +131,8 @@ def apply_merge(spark: SparkSession, raw_lines: DataFrame, store: DailyStore, me
         counts = _read(spark, store, "members").where(F.col("merge_id") == F.lit(merge_id)).groupBy(
             "day", "landed_on", "merge_id").agg(F.count("invoice_no").alias("orders"), F.count("customer_id").alias("customers"))
         _write(revenue.unionByName(counts, allowMissingColumns=True), store, "changes")
+        # Last, as Spark drops kept rows that were made from a table once that table is written.
+        _write(fresh.select("k1", "k2", "day", "month", "merge_id"), store, "seen")
     finally:
         fresh.unpersist()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from layerline.plans import sales
 from layerline.sources.files import read_table
-from layerline.streaming.daily_store import DailyStore, apply_merge, read_daily_mart
+from layerline.streaming.daily_store import DailyStore, apply_merge, ensure_store, read_daily_mart
 from layerline.streaming.upsert import batches_of, landing_batches, upsert_daily_metrics
 
 
@@ -35,3 +35,18 @@ def test_upsert_matches_daily_metrics_as_of_every_landing_date(spark, data_root)
     apply_merge(spark, batches_of(raw, [batches[0]]), store, batches[0])
     assert rows(read_daily_mart(spark, store)) == expected(raw)
     raw.unpersist()
+
+
+def test_a_merge_reads_its_lines_once(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(country):
+        seen.add(1)
+        return country
+
+    store = DailyStore(tempfile.mkdtemp(prefix="run-"))
+    ensure_store(spark, store)
+    apply_merge(spark, raw.withColumn("country", counted("country")), store, 1)
+    assert seen.value == raw.count()
