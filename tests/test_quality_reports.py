@@ -1,5 +1,6 @@
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ def test_quality_reports_write_their_companions(spark, data_root):
     assert spark.read.parquet(lake.table("quality", "sales_numeric_summary")).count() == 3
 
 
-def test_sales_quality_report_cleans_each_line_once(spark, data_root):
-    lines = silver(spark, os.path.join(data_root, "sf0.001"))
+def test_sales_quality_report_cleans_each_line_once(spark):
+    lines = spark.createDataFrame([(i // 2, Decimal("1.5"), Decimal(i // 2), "France") for i in range(40)],
+                                  "quantity bigint, unit_price decimal(18,3), amount decimal(38,3), country string")
     cleaned = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
@@ -32,4 +34,4 @@ def test_sales_quality_report_cleans_each_line_once(spark, data_root):
         return country
 
     score = sales_quality_report(spark, lines.withColumn("country", counted("country")), Lake(tempfile.mkdtemp(prefix="run-")))
-    assert cleaned.value == score.first().rows
+    assert (score.first().rows, score.first().duplicates, cleaned.value) == (40, 20, 40)

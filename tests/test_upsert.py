@@ -1,10 +1,12 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from layerline.plans import sales
+from layerline.schemas import INVOICE_LINES
 from layerline.sources.files import read_table
 from layerline.streaming.daily_store import DailyStore, apply_merge, ensure_store, read_daily_mart
 from layerline.streaming.upsert import batches_of, landing_batches, upsert_daily_metrics
@@ -37,8 +39,11 @@ def test_upsert_matches_daily_metrics_as_of_every_landing_date(spark, data_root)
     raw.unpersist()
 
 
-def test_a_merge_reads_its_lines_once(spark, data_root):
-    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines")
+def test_a_merge_reads_its_lines_once(spark):
+    landed = dt.datetime(2023, 3, 2, 8)
+    raw = spark.createDataFrame(
+        [(str(i % 7), f"P{i}", "CUP", i, f"3/{1 + i % 2}/2023 7:05", Decimal("1.5"), i % 3, "France", "a.csv", landed)
+         for i in range(40)], INVOICE_LINES)
     seen = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
@@ -49,4 +54,4 @@ def test_a_merge_reads_its_lines_once(spark, data_root):
     store = DailyStore(tempfile.mkdtemp(prefix="run-"))
     ensure_store(spark, store)
     apply_merge(spark, raw.withColumn("country", counted("country")), store, 1)
-    assert seen.value == raw.count()
+    assert seen.value == 40
